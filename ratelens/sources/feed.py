@@ -48,9 +48,16 @@ def _string_field(v: Column, name: str) -> Column:
 
 
 def parse_lines(feed: DataFrame) -> DataFrame:
-    """Adds ``doc`` (the parsed VARIANT or null), ``is_blank`` and ``is_object``."""
+    """Adds ``doc`` (the parsed VARIANT or null), ``is_blank`` and ``is_object``.
+
+    The trimmed line is parsed inside ``[...]`` and must give exactly one element, so text
+    after the first JSON value (``{"a": 1} {"b": 2}``) makes the line invalid instead of
+    being silently ignored.
+    """
     trimmed = strip_ws(F.col("line"))
-    doc = F.try_parse_json(trimmed)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    doc = F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
     return (
         feed.withColumn("is_blank", trimmed == "")
         .withColumn("doc", doc)
