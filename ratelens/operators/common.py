@@ -6,18 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def one_per_key(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key value.
 
-    Rows that share a key in the entity tables are re-delivered copies, so any one of them
-    represents the key. Projecting first keeps the shuffle to the needed columns only.
+    Rows that share a key in the entity tables are re-delivered exact copies, so removing
+    duplicate rows of the projected columns leaves one row per key. ``distinct`` plans as a
+    hash aggregate with map-side de-duplication (``dropDuplicates`` would keep the other
+    columns in an aggregation buffer and fall back to a sort-based aggregate). Map columns
+    cannot be grouped on, so projections holding one use ``dropDuplicates`` on the key;
+    callers derive scalar values from maps before de-duplicating where they can.
     """
     cols = list(columns) if columns is not None else df.columns
     if key not in cols:
         cols = [key, *cols]
-    return df.select(*cols).dropDuplicates([key])
+    projected = df.select(*cols)
+    if any(isinstance(f.dataType, T.MapType) for f in projected.schema.fields):
+        return projected.dropDuplicates([key])
+    return projected.distinct()
 
 
 def rated(reviews: DataFrame) -> DataFrame:

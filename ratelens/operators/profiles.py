@@ -30,7 +30,10 @@ def business_scorecard(
         F.sum(sentiment_score(F.col("text"))).alias("net_sentiment"),
     )
     listed = one_per_key(
-        businesses, "business_id", ["business_id", "name", "city", "state", "hours"]
+        businesses.select(
+            "business_id", "name", "city", "state", weekly_hours(F.col("hours")).alias("weekly_hours")
+        ),
+        "business_id",
     )
     return (
         listed.join(per_business, "business_id", "left")
@@ -40,7 +43,7 @@ def business_scorecard(
             "name",
             "city",
             "state",
-            weekly_hours(F.col("hours")).alias("weekly_hours"),
+            "weekly_hours",
             F.coalesce("review_count", F.lit(0)).cast("long").alias("review_count"),
             "avg_stars",
             F.try_divide(F.col("fives"), F.col("review_count")).cast("double").alias("five_star_share"),
