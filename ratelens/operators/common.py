@@ -53,3 +53,23 @@ def seeded_unit(seed: int, *cols: Column | str) -> Column:
 def scalar(df: DataFrame) -> Column:
     """A one-row, one-column aggregate used as a value in another query (scalar subquery)."""
     return df.scalar()
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread CPU-heavy per-row work over at least ``min_partitions`` tasks.
+
+    A scan has one task per file split, and a large file written as one row group is a
+    single split, so text scoring over it would run on one core. When the input has fewer
+    partitions than the session's default parallelism, rows are dealt round-robin (only the
+    already-pruned columns move); on large inputs, which have far more splits than cores,
+    this is a no-op and adds no shuffle.
+    """
+    spark = df.sparkSession
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current >= target:
+        return df
+    return df.repartition(target)

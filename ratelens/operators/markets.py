@@ -15,7 +15,7 @@ from ratelens.functions.categories import category_pieces
 from ratelens.functions.ratings import half_up_ratio, to_units
 from ratelens.functions.sentiment import sentiment_score
 from ratelens.functions.text import strip_ws
-from ratelens.operators.common import one_per_key, rated, top_k
+from ratelens.operators.common import one_per_key, rated, spread, top_k
 
 MARKET_ORDER_TIEBREAK = ("city", "state")
 
@@ -152,7 +152,8 @@ def city_scorecard(
     known = known_city_businesses(businesses)
     markets = market_summary(business_activity(businesses, reviews, checkins))
 
-    per_business = reviews.groupBy("business_id").agg(
+    texts = spread(reviews.select("business_id", "stars", "text"))
+    per_business = texts.groupBy("business_id").agg(
         F.sum(sentiment_score(F.col("text"))).alias("sentiment"),
         F.count("stars").alias("rated"),
         F.sum("stars").alias("star_sum"),

@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.ratings import star_level
 from ratelens.functions.sentiment import tokens
-from ratelens.operators.common import one_per_key, seeded_unit
+from ratelens.operators.common import seeded_unit, spread
 
 
 def labelled_reviews(reviews: DataFrame) -> DataFrame:
-    """Distinct reviews with a whole-star level 1..5 and their token arrays."""
+    """Reviews with a whole-star level 1..5 and their token arrays.
+
+    Re-delivered copies stay in (they share a review_id, so a copy never lands on the other
+    side of the train / test split); outputs keyed by review are de-duplicated at the end.
+    """
     return (
-        one_per_key(reviews, "review_id", ["review_id", "stars", "text"])
+        spread(reviews.select("review_id", "stars", "text"))
         .select(
             "review_id",
             star_level(F.col("stars")).alias("stars_level"),
@@ -41,7 +45,7 @@ def split_by_id(df: DataFrame, test_fraction: float = 0.2, seed: int = 7):
 
 
 def review_star_model(
-    reviews: DataFrame, num_features: int = 1 << 18, max_iter: int = 30, seed: int = 7
+    reviews: DataFrame, num_features: int = 1 << 16, max_iter: int = 25, seed: int = 7
 ) -> DataFrame:
     """Held-out reviews with their true level and the predicted level.
 
@@ -67,27 +71,31 @@ def review_star_model(
         "stars_level",
         (F.col("prediction").cast("int") + 1).alias("predicted_level"),
         F.array_max(probs).alias("confidence"),
-    )
+    ).distinct()
 
 
 def word_sentiment_weights(
     reviews: DataFrame, min_count: int = 5, positive_from: int = 4, negative_to: int = 2
 ) -> DataFrame:
-    """Per word: positive and negative document counts and the smoothed log-odds weight.
+    """Per word: positive and negative review counts and the smoothed log-odds weight.
 
+    A review counts once per distinct word it contains (copies of a review count once).
     weight = log((pos + 1) / (P + V)) - log((neg + 1) / (N + V)), where P and N are the
-    total positive and negative token counts and V the vocabulary size. Words seen fewer
-    than ``min_count`` times are left out.
+    summed positive and negative counts and V the vocabulary size. Words found in fewer
+    than ``min_count`` reviews are left out.
     """
     labelled = labelled_reviews(reviews).select(
+        "review_id",
         F.when(F.col("stars_level") >= positive_from, 1)
         .when(F.col("stars_level") <= negative_to, 0)
         .alias("positive"),
-        "words",
+        F.array_distinct("words").alias("words"),
     ).filter(F.col("positive").isNotNull())
+    occurrences = labelled.select(
+        "review_id", "positive", F.explode("words").alias("word")
+    ).distinct()
     counts = (
-        labelled.select("positive", F.explode("words").alias("word"))
-        .groupBy("word")
+        occurrences.groupBy("word")
         .agg(
             F.count_if(F.col("positive") == 1).alias("pos"),
             F.count_if(F.col("positive") == 0).alias("neg"),

@@ -9,8 +9,11 @@ from ratelens.operators.common import one_per_key
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id; re-delivered rows are exact copies, so any one is kept."""
-    return reviews.dropDuplicates(["review_id"])
+    """One row per review_id; re-delivered rows are exact copies, so any one is kept.
+
+    ``distinct`` over the whole row is a hash aggregate with map-side de-duplication.
+    """
+    return reviews.distinct()
 
 
 def reference_integrity_report(
