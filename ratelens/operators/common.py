@@ -55,14 +55,37 @@ def scalar(df: DataFrame) -> Column:
     return df.scalar()
 
 
+def cpu_partitions(spark) -> int:
+    """Task count for CPU-heavy stages: the larger of the cluster's default parallelism and
+    the configured shuffle partitions."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        return max(spark.sparkContext.defaultParallelism, shuffle)
+    except Exception:
+        return shuffle
+
+
+def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Remove exact duplicate rows, hash-partitioned on ``key`` into an explicit number of
+    partitions.
+
+    Partitioning on the key already satisfies the de-duplication's clustering, so there is
+    one shuffle; the explicit partition count keeps adaptive execution from merging the
+    output into a few large partitions, which matters when the rows feed CPU-heavy work
+    such as tokenising review text.
+    """
+    return df.repartition(cpu_partitions(df.sparkSession), F.col(key)).distinct()
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread CPU-heavy per-row work over at least ``min_partitions`` tasks.
 
     A scan has one task per file split, and a large file written as one row group is a
     single split, so text scoring over it would run on one core. When the input has fewer
-    partitions than the session's default parallelism, rows are dealt round-robin (only the
-    already-pruned columns move); on large inputs, which have far more splits than cores,
-    this is a no-op and adds no shuffle.
+    partitions than the session's default parallelism, rows are hash-partitioned on all of
+    their (already pruned) columns: deterministic under task retries and, unlike a
+    round-robin deal, without a sort first. On large inputs, which have far more splits than
+    cores, this is a no-op and adds no shuffle.
     """
     spark = df.sparkSession
     try:
@@ -72,4 +95,4 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         return df
     if current >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *[F.col(c) for c in df.columns])

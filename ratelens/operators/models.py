@@ -1,7 +1,8 @@
 """Learned text models over review text, trained and scored on Spark.
 
-* :func:`review_star_model` -- multinomial logistic regression from hashed term counts to the
-  whole-star rating, trained on a seeded hash split of the reviews and scored on the rest.
+* :func:`review_star_model` -- multinomial naive Bayes from hashed term counts to the whole-star
+  rating, trained on a seeded hash split of the reviews and scored on the rest. Training is a
+  single distributed aggregation pass (per-class term sums), so it scales with the data.
 * :func:`word_sentiment_weights` -- per-word log-odds of appearing in positive (4-5 star)
   versus negative (1-2 star) reviews with add-one smoothing: a learned counterpart to the
   fixed word lists, computed entirely with distributed aggregates.
@@ -10,25 +11,29 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.ratings import star_level
 from ratelens.functions.sentiment import tokens
-from ratelens.operators.common import seeded_unit, spread
+from ratelens.operators.common import distinct_by_key, seeded_unit, spread
+from ratelens.sources.storage import new_output_dir, save_parquet
 
 
-def labelled_reviews(reviews: DataFrame) -> DataFrame:
+def labelled_reviews(reviews: DataFrame, distinct: bool = False) -> DataFrame:
     """Reviews with a whole-star level 1..5 and their token arrays.
 
-    Re-delivered copies stay in (they share a review_id, so a copy never lands on the other
-    side of the train / test split); outputs keyed by review are de-duplicated at the end.
+    With ``distinct`` re-delivered copies are removed first. Without it they stay in: they
+    share a review_id, so a copy never lands on the other side of the train / test split.
     """
+    texts = reviews.select("review_id", "stars", "text")
+    if distinct:
+        texts = distinct_by_key(texts, "review_id")
     return (
-        spread(reviews.select("review_id", "stars", "text"))
+        spread(texts)
         .select(
             "review_id",
             star_level(F.col("stars")).alias("stars_level"),
@@ -45,7 +50,7 @@ def split_by_id(df: DataFrame, test_fraction: float = 0.2, seed: int = 7):
 
 
 def review_star_model(
-    reviews: DataFrame, num_features: int = 1 << 16, max_iter: int = 25, seed: int = 7
+    reviews: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0, seed: int = 7
 ) -> DataFrame:
     """Held-out reviews with their true level and the predicted level.
 
@@ -55,11 +60,10 @@ def review_star_model(
     train, test = split_by_id(data, seed=seed)
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(
-                featuresCol="features", labelCol="label", maxIter=max_iter,
-                regParam=0.01, elasticNetParam=0.0, family="multinomial",
+            HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
+            NaiveBayes(
+                featuresCol="features", labelCol="label", smoothing=smoothing,
+                modelType="multinomial",
             ),
         ]
     )
@@ -84,23 +88,23 @@ def word_sentiment_weights(
     summed positive and negative counts and V the vocabulary size. Words found in fewer
     than ``min_count`` reviews are left out.
     """
-    labelled = labelled_reviews(reviews).select(
-        "review_id",
+    labelled = labelled_reviews(reviews, distinct=True).select(
         F.when(F.col("stars_level") >= positive_from, 1)
         .when(F.col("stars_level") <= negative_to, 0)
         .alias("positive"),
         F.array_distinct("words").alias("words"),
     ).filter(F.col("positive").isNotNull())
-    occurrences = labelled.select(
-        "review_id", "positive", F.explode("words").alias("word")
-    ).distinct()
     counts = (
-        occurrences.groupBy("word")
+        labelled.select("positive", F.explode("words").alias("word"))
+        .groupBy("word")
         .agg(
             F.count_if(F.col("positive") == 1).alias("pos"),
             F.count_if(F.col("positive") == 0).alias("neg"),
         )
     )
+    # The totals and the weights both need the counts: write them once to the shared
+    # folder so the token aggregation is not recomputed for the scalar subquery.
+    counts = save_parquet(counts, new_output_dir(reviews.sparkSession, "word_counts"))
     totals = counts.select(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count("*").alias("V")
     )

@@ -83,7 +83,7 @@ def test_hours_sample_is_seeded_and_near_five_percent(spark, sf001):
 
 def test_star_model_beats_majority_class(spark, sf001):
     reviews = Tables(spark, sf001).reviews
-    scored = models.review_star_model(reviews, num_features=1 << 14, max_iter=20)
+    scored = models.review_star_model(reviews)
     rows = scored.collect()
     assert rows
     accuracy = sum(r.stars_level == r.predicted_level for r in rows) / len(rows)
