@@ -16,20 +16,29 @@ from ratelens.operators.common import one_per_key
 
 
 def approx_reviewers_per_city(
-    businesses: DataFrame, reviews: DataFrame, rsd: float = 0.01
+    businesses: DataFrame, reviews: DataFrame, lg_config_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct reviewers per trimmed city (HyperLogLog++, ``rsd`` relative error)."""
+    """Estimated distinct reviewers per trimmed city.
+
+    Each business's reviewers are summarised in a HyperLogLog sketch (at most 2^k registers,
+    relative error about 1.04 / sqrt(2^k), 0.8% for k = 14) before the join, so the join and
+    the per-city merge move one small sketch per business instead of one row per review.
+    """
     cities = (
         one_per_key(businesses, "business_id", ["business_id", "city"])
         .select("business_id", strip_ws(F.col("city")).alias("city"))
         .filter(F.col("city").isNotNull() & (F.col("city") != ""))
     )
-    return (
+    sketches = (
         reviews.filter(F.col("user_id").isNotNull())
-        .select("business_id", "user_id")
-        .join(cities, "business_id", "inner")
+        .groupBy("business_id")
+        .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
+    )
+    return (
+        sketches.join(cities, "business_id", "inner")
         .groupBy("city")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("reviewers"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select("city", F.hll_sketch_estimate("sketch").cast("long").alias("reviewers"))
     )
 
 
@@ -58,10 +67,10 @@ def hot_businesses(reviews: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact: a partial/final hash aggregate per business is as cheap as a sketch
     and removes the estimation error. The total is a scalar subquery.
     """
-    named = reviews.filter(F.col("business_id").isNotNull()).select("business_id")
-    total = named.select(F.count("*")).scalar()
-    return (
-        named.groupBy("business_id")
+    counts = (
+        reviews.filter(F.col("business_id").isNotNull())
+        .groupBy("business_id")
         .agg(F.count("*").alias("reviews"))
-        .filter(F.col("reviews") >= total * F.lit(share))
     )
+    total = counts.select(F.sum("reviews")).scalar()
+    return counts.filter(F.col("reviews") >= total * F.lit(share))

@@ -21,8 +21,10 @@ def reference_integrity_report(
 ) -> DataFrame:
     """One row per check with its number of violations.
 
-    Reviews are joined once to the distinct business ids and once to the users (both sides
-    are one row per id), and all review-grain checks are counted in a single aggregate.
+    Facts are counted per key before meeting a dimension: reviews per business id, reviews
+    per (user id, date prefix), check-in rows per business id. Every join therefore runs
+    on small, already-aggregated rows, and a business holding a tenth of all reviews is one
+    row, not a skewed partition. Each check is a one-row aggregate; the rows are unioned.
     """
     business_ids = one_per_key(businesses, "business_id", ["business_id"]).withColumn(
         "has_business", F.lit(True)
@@ -30,46 +32,52 @@ def reference_integrity_report(
     people = one_per_key(users, "user_id", ["user_id", "yelping_since"]).withColumn(
         "has_user", F.lit(True)
     )
-    flagged = (
-        reviews.select("business_id", "user_id", "date")
-        .join(business_ids, "business_id", "left")
-        .join(people, "user_id", "left")
+    per_business = reviews.groupBy("business_id").agg(F.count("*").alias("n"))
+    per_user_day = reviews.groupBy("user_id", F.substring("date", 1, 10).alias("day")).agg(
+        F.count("*").alias("n")
     )
-    before_join = F.substring(F.col("date"), 1, 10) < F.substring(F.col("yelping_since"), 1, 10)
-    review_checks = flagged.agg(
-        F.count_if(F.col("has_business").isNull()).alias("review_without_business"),
-        F.count_if(F.col("has_user").isNull()).alias("review_without_user"),
-        F.count_if(F.col("has_user") & F.coalesce(before_join, F.lit(False))).alias(
-            "review_before_join"
-        ),
-    )
-    reviewed_businesses = reviews.select("business_id").filter(F.col("business_id").isNotNull())
-    idle_businesses = business_ids.join(reviewed_businesses, "business_id", "left_anti").agg(
-        F.count("*").alias("business_without_review")
-    )
-    reviewers = reviews.select("user_id").filter(F.col("user_id").isNotNull())
-    idle_users = people.join(reviewers, "user_id", "left_anti").agg(
-        F.count("*").alias("user_without_review")
-    )
-    orphan_checkins = checkins.select("business_id").join(
-        business_ids, "business_id", "left_anti"
-    ).agg(F.count("*").alias("checkin_without_business"))
+    per_checkin_business = checkins.groupBy("business_id").agg(F.count("*").alias("n"))
 
-    def rows(df: DataFrame, names: list[str]) -> DataFrame:
-        return df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("violations"))
-                        for n in names
-                    ]
-                )
-            ).alias("r")
-        ).select("r.check", "r.violations")
+    def check(name: str, df: DataFrame, violations) -> DataFrame:
+        return df.agg(F.coalesce(violations, F.lit(0)).cast("long").alias("violations")).select(
+            F.lit(name).alias("check"), "violations"
+        )
 
+    user_days = per_user_day.join(people, "user_id", "left")
+    before_join = F.col("day") < F.substring(F.col("yelping_since"), 1, 10)
     return (
-        rows(review_checks, ["review_without_business", "review_without_user", "review_before_join"])
-        .unionByName(rows(idle_businesses, ["business_without_review"]))
-        .unionByName(rows(idle_users, ["user_without_review"]))
-        .unionByName(rows(orphan_checkins, ["checkin_without_business"]))
+        check(
+            "review_without_business",
+            per_business.join(business_ids, "business_id", "left_anti"),
+            F.sum("n"),
+        )
+        .unionByName(check("review_without_user", user_days.filter(F.col("has_user").isNull()), F.sum("n")))
+        .unionByName(
+            check(
+                "business_without_review",
+                business_ids.join(per_business, "business_id", "left_anti"),
+                F.count("*"),
+            )
+        )
+        .unionByName(
+            check(
+                "user_without_review",
+                people.join(per_user_day.filter(F.col("user_id").isNotNull()), "user_id", "left_anti"),
+                F.count("*"),
+            )
+        )
+        .unionByName(
+            check(
+                "checkin_without_business",
+                per_checkin_business.join(business_ids, "business_id", "left_anti"),
+                F.sum("n"),
+            )
+        )
+        .unionByName(
+            check(
+                "review_before_join",
+                user_days.filter(F.col("has_user") & F.coalesce(before_join, F.lit(False))),
+                F.sum("n"),
+            )
+        )
     )
