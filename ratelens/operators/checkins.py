@@ -132,3 +132,14 @@ def peak_hour_per_city(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
             F.col("total_visits").cast("long"),
         )
     )
+
+
+def checkins_by_weekday_hour(checkins: DataFrame) -> DataFrame:
+    """Well-formed visits per ISO weekday (1 = Monday .. 7 = Sunday) and hour of day.
+
+    Extends the hour-of-day view to peak periods of the week; visits of businesses missing
+    from the business table are kept.
+    """
+    events = checkin_events(checkins)
+    weekday = ((F.dayofweek("visit_time") + 5) % 7 + 1).cast("int")
+    return events.groupBy(weekday.alias("weekday"), "hour").agg(F.count("*").alias("visits"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelens.functions.dates import month_text
+from ratelens.functions.dates import four_digit_year, month_text
 from ratelens.functions.hours import weekly_hours
 from ratelens.functions.ratings import star_level
 from ratelens.functions.sentiment import sentiment_score
@@ -96,3 +96,33 @@ def monthly_review_volume(businesses: DataFrame, reviews: DataFrame) -> DataFram
             F.try_divide(F.col("star_sum"), F.col("rated")).cast("double").alias("avg_stars"),
         )
     )
+
+
+def review_volume_trend(reviews: DataFrame) -> DataFrame:
+    """Per business and review year: reviews, rated reviews, mean rating and the change in
+    review count against the previous calendar year (0 reviews when that year had none).
+
+    Reviews are first reduced to one row per (business, year); the year-over-year window then
+    runs over at most a few dozen rows per business, however many reviews it has.
+    """
+    yearly = (
+        reviews.filter(F.col("business_id").isNotNull())
+        .select("business_id", four_digit_year(F.col("date")).alias("year"), "stars")
+        .filter(F.col("year").isNotNull())
+        .groupBy("business_id", "year")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count("stars").alias("rated"),
+            F.avg("stars").alias("avg_stars"),
+        )
+    )
+    by_year = Window.partitionBy("business_id").orderBy("year")
+    previous = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("reviews").over(by_year))
+    return yearly.select(
+        "business_id",
+        F.col("year").cast("int"),
+        F.col("reviews").cast("long"),
+        F.col("rated").cast("long"),
+        "avg_stars",
+        (F.col("reviews") - F.coalesce(previous, F.lit(0))).cast("long").alias("reviews_change"),
+    )

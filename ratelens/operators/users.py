@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.dates import four_digit_year, leading_int, year_text
 from ratelens.functions.ratings import half_up_ratio, to_units
 from ratelens.functions.text import strip_ws
-from ratelens.operators.common import one_per_key, top_k
+from ratelens.operators.common import one_per_key, spread, top_k
 
 COMPLIMENTS = ("compliment_hot", "compliment_more", "compliment_profile")
 
@@ -68,7 +68,11 @@ def user_year_history(users: DataFrame, reviews: DataFrame, length=full_length)
     with an empty join date.
     """
     stats = (
-        reviews.filter(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
+        spread(
+            reviews.filter(F.col("user_id").isNotNull() & (F.col("user_id") != "")).select(
+                "user_id", "date", "stars", "text"
+            )
+        )
         .select(
             "user_id",
             year_text(F.col("date")).alias("year"),

@@ -39,3 +39,7 @@ def checkins_by_star_range_hour(spark: SparkSession, base_dir: str) -> DataFrame
 def peak_hour_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return c.peak_hour_per_city(t.businesses, t.checkins)
+
+
+def checkins_by_weekday_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return c.checkins_by_weekday_hour(Tables(spark, base_dir).checkins)

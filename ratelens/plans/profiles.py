@@ -16,3 +16,7 @@ def business_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_review_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return p.monthly_review_volume(t.businesses, t.reviews)
+
+
+def review_volume_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return p.review_volume_trend(Tables(spark, base_dir).reviews)

@@ -28,6 +28,23 @@ ID_FIELD = {
 }
 
 
+def read_json_lines(spark, files: dict[str, str]) -> DataFrame:
+    """Raw lines of JSON-lines files as a feed table (line_id, file, line).
+
+    ``files`` maps a file kind (``business.json``, ``review.json``, ``user.json``,
+    ``checkin.json``) to a path or glob of that input. Line ids are unique across the whole
+    feed (partition-based ids, ascending within each file split).
+    """
+    parts = [
+        spark.read.text(path).select(F.lit(kind).alias("file"), F.col("value").alias("line"))
+        for kind, path in files.items()
+    ]
+    feed = parts[0]
+    for part in parts[1:]:
+        feed = feed.unionByName(part)
+    return feed.select(F.monotonically_increasing_id().alias("line_id"), "file", "line")
+
+
 def _field(v: Column, name: str, dtype: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", dtype)
 

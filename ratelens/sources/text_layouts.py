@@ -104,3 +104,31 @@ def read_labelled(spark: SparkSession, path: str) -> DataFrame:
         F.when(ok, _untext(group(2))).otherwise("unknown").alias("categories"),
         F.when(ok, group(3).cast("long")).otherwise(F.lit(0).cast("long")).alias("sentiment"),
     )
+
+
+def read_split_lines(
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[tuple[str, str]],
+    defaults: dict[str, object] | None = None,
+    sep: str = "\t",
+) -> DataFrame:
+    """Read delimited lines by position, with no quoting.
+
+    Lines with a different number of fields than ``fields`` (name, Spark type) are dropped;
+    each piece is cast with ``try_cast`` (unparsable values become null) and ``defaults``
+    replace nulls per column.
+    """
+    defaults = defaults or {}
+    pieces = F.split(F.col("value"), sep)
+    cols = []
+    for i, (name, dtype) in enumerate(fields):
+        c = F.get(pieces, i).try_cast(dtype)
+        if name in defaults:
+            c = F.coalesce(c, F.lit(defaults[name]).cast(dtype))
+        cols.append(c.alias(name))
+    return (
+        spark.read.text(path)
+        .filter(F.size(pieces) == len(fields))
+        .select(*cols)
+    )

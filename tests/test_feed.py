@@ -74,3 +74,17 @@ def test_routing(spark):
     assert got[19] == ("user", True)
     assert got[7] == ("invalid", False)
     assert got[17] == ("other", False)
+
+
+def test_read_json_lines_from_files(spark, scratch):
+    import os
+
+    biz = os.path.join(scratch, "business.json")
+    rev = os.path.join(scratch, "review.json")
+    spark.createDataFrame([(LINES[0][2],), (LINES[6][2],)], "value string").coalesce(1).write.text(biz)
+    spark.createDataFrame([(LINES[12][2],)], "value string").coalesce(1).write.text(rev)
+    raw = feed.read_json_lines(spark, {"business.json": biz, "review.json": rev})
+    assert raw.select("line_id").distinct().count() == 3
+    typed, quarantine = feed.ingest(raw, "business.json")
+    assert [r.business_id for r in typed.collect()] == ["b1"]
+    assert [r.reason for r in quarantine.collect()] == ["not_object"]

@@ -72,3 +72,25 @@ def test_labelled_round_trip_and_bad_lines(spark, scratch):
     junk = os.path.join(scratch, "junk")
     spark.createDataFrame([("no tab here",), ("x\tCategories: y | Sentiment: z",)], "value string").write.text(junk)
     assert [tuple(r) for r in read_labelled(spark, junk).collect()] == [("unknown", "unknown", 0)] * 2
+
+
+def test_split_lines_by_position(spark, scratch):
+    path = os.path.join(scratch, "lines")
+    lines = ["4.0 - 4.5\t3", "5.0 - 5.5\t", "bad line", "3.0 - 3.5\tx", "a\tb\tc"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    from ratelens.sources.text_layouts import read_split_lines
+
+    got = read_split_lines(spark, path, [("star_range", "string"), ("n", "bigint")], {"n": 0})
+    assert sorted(tuple(r) for r in got.collect()) == [("3.0 - 3.5", 0), ("4.0 - 4.5", 3), ("5.0 - 5.5", 0)]
+
+
+def test_sql_over_result_tables(spark):
+    from ratelens.sources.sql import sql_over
+
+    markets = spark.createDataFrame([("A", 150), ("B", 90)], "city string, total_reviews long")
+    got = sql_over(
+        spark,
+        "WITH big AS (SELECT * FROM m WHERE total_reviews > 100) SELECT city FROM big",
+        m=markets,
+    )
+    assert [r.city for r in got.collect()] == ["A"]
