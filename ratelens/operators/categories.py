@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.categories import ANY_SEPARATOR, category_pieces
 from ratelens.functions.ratings import star_level
-from ratelens.operators.common import one_per_key, rated, seeded_unit
+from ratelens.operators.common import one_per_key, rated, salted_join, seeded_unit
 from ratelens.operators.markets import checkin_totals
 
 
@@ -37,14 +37,14 @@ def city_category_reviews(
 ) -> DataFrame:
     """Every rated review once per category piece of its business, with the city.
 
-    This is the review-grain fan-out itself; aggregate questions should use
-    :func:`city_category_ratings`, which never builds it.
+    This is the review-grain fan-out itself, so it is the one place where raw reviews meet
+    the business table: a salted join splits businesses that hold a large share of all
+    reviews over many tasks. Aggregate questions should use :func:`city_category_ratings`,
+    which never builds the fan-out.
     """
-    return (
-        rated(reviews)
-        .select("business_id", F.col("stars").alias("rating"))
-        .join(_city_pieces(businesses, sep), "business_id", "inner")
-        .select("city", "category", "rating")
+    facts = rated(reviews).select("business_id", F.col("stars").alias("rating"))
+    return salted_join(facts, _city_pieces(businesses, sep), "business_id").select(
+        "city", "category", "rating"
     )
 
 

@@ -175,14 +175,12 @@ def user_rating_bias(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     reduced to (user, business) partials first; the business means join on at that grain.
     """
     known = one_per_key(businesses, "business_id", ["business_id"])
-    counted = (
+    pairs = (
         reviews.filter(F.col("stars").isNotNull() & F.col("user_id").isNotNull())
-        .select("user_id", "business_id", "stars")
+        .groupBy("user_id", "business_id")
+        .agg(F.count("*").alias("n"), F.sum("stars").alias("s"))
         .join(known, "business_id", "left_semi")
     )
-    pairs = counted.groupBy("user_id", "business_id").agg(
-        F.count("*").alias("n"), F.sum("stars").alias("s")
-    )
     means = pairs.groupBy("business_id").agg((F.sum("s") / F.sum("n")).alias("business_mean"))
     return (
         pairs.join(means, "business_id", "inner")
