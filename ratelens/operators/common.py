@@ -50,11 +50,6 @@ def seeded_unit(seed: int, *cols: Column | str) -> Column:
     return F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
 
 
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column aggregate used as a value in another query (scalar subquery)."""
-    return df.scalar()
-
-
 def cpu_partitions(spark) -> int:
     """Task count for CPU-heavy stages: the larger of the cluster's default parallelism and
     the configured shuffle partitions."""

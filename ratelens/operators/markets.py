@@ -146,31 +146,32 @@ def city_scorecard(
 ) -> DataFrame:
     """Market summary extended with net word-list sentiment and the best-rated category.
 
-    Sentiment and per-category star sums are aggregated per business first, so the review
-    table is scanned once and never joined at review grain.
+    One per-business aggregate of the reviews (rated count, star sum, sentiment) feeds the
+    market totals, the market sentiment and the per-category means, so review text is
+    scanned and scored once and never joined at review grain.
     """
     known = known_city_businesses(businesses)
-    markets = market_summary(business_activity(businesses, reviews, checkins))
-
     texts = spread(reviews.select("business_id", "stars", "text"))
     per_business = texts.groupBy("business_id").agg(
-        F.sum(sentiment_score(F.col("text"))).alias("sentiment"),
-        F.count("stars").alias("rated"),
+        F.count("stars").alias("review_count"),
         F.sum("stars").alias("star_sum"),
+        F.sum(sentiment_score(F.col("text"))).alias("sentiment"),
     )
+    totals = per_business.join(checkin_totals(checkins, "visits"), "business_id", "full")
+    markets = market_summary(activity_from_totals(businesses, totals))
+
     scored = known.join(per_business, "business_id", "inner")
     sentiment = scored.groupBy("city", "state").agg(
         F.sum("sentiment").cast("long").alias("net_sentiment")
     )
-
     pieces = one_per_key(businesses, "business_id", ["business_id", "categories"]).select(
         "business_id", F.explode(category_pieces(F.col("categories"))).alias("category")
     )
     by_category = (
-        scored.filter(F.col("rated") > 0)
+        scored.filter(F.col("review_count") > 0)
         .join(pieces, "business_id", "inner")
         .groupBy("city", "state", "category")
-        .agg((F.sum("star_sum") / F.sum("rated")).alias("mean_rating"))
+        .agg((F.sum("star_sum") / F.sum("review_count")).alias("mean_rating"))
     )
     best = by_category.groupBy("city", "state").agg(
         F.min_by(
