@@ -102,3 +102,19 @@ def test_learned_word_weights_agree_with_word_lists(spark, sf001):
     for w in ("terrible", "awful", "worst"):
         if w in weights:
             assert weights[w] < 0
+
+
+def test_random_city_winners_is_a_seeded_subset(spark, sf001):
+    from ratelens.operators import categories
+
+    t = Tables(spark, sf001)
+    winners = categories.top_category_per_city(categories.city_category_ratings(t.businesses, t.reviews))
+    every = {tuple(r) for r in winners.collect()}
+    a = [tuple(r) for r in categories.random_city_winners(winners, seed=0).collect()]
+    b = [tuple(r) for r in categories.random_city_winners(winners.repartition(7), seed=0).collect()]
+    c = [tuple(r) for r in categories.random_city_winners(winners, seed=1).collect()]
+    assert len(a) == min(10, len(every)) and len(set(a)) == len(a)
+    assert set(a) <= every and sorted(a) == sorted(b)
+    assert set(c) <= every and set(c) != set(a)
+    few = winners.limit(3)
+    assert len(categories.random_city_winners(few).collect()) == 3
