@@ -93,17 +93,20 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target, *[F.col(c) for c in df.columns])
 
 
-def hot_keys(facts: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys holding at least ``share`` of the fact rows, as (key, is_hot).
+def hot_keys(
+    facts: DataFrame, key: str, share: float, rows_per_task: int = 2_000_000, max_salts: int = 4096
+) -> DataFrame:
+    """Keys holding at least ``share`` of the fact rows, with the number of sub-keys each needs.
 
     At most ``1 / share`` keys can qualify, so the result has a proven size bound and is
-    safe to broadcast. The per-key count is a partial/final hash aggregate over one column.
+    safe to broadcast. ``_salts`` is ``ceil(rows / rows_per_task)`` (at most ``max_salts``):
+    one on small inputs, thousands for a key holding a third of a very large table. The
+    per-key count is a partial/final hash aggregate over one column.
     """
     counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
     total = counts.select(F.sum("_n")).scalar()
-    return counts.filter(F.col("_n") >= total * F.lit(share)).select(
-        key, F.lit(True).alias("_hot")
-    )
+    salts = F.least(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
+    return counts.filter(F.col("_n") >= total * F.lit(share)).select(key, salts.alias("_salts"))
 
 
 def salted_join(
@@ -112,27 +115,23 @@ def salted_join(
     key: str,
     how: str = "inner",
     share: float = 0.01,
-    salts: int = 64,
+    rows_per_task: int = 2_000_000,
 ) -> DataFrame:
     """Equi-join of a large fact table to a dimension on ``key``, with hot keys split.
 
-    Fact rows of a key that holds at least ``share`` of all rows are spread over ``salts``
-    sub-keys by a hash of the row; only the dimension rows of those few hot keys are
-    replicated ``salts`` times. Every other key joins on sub-key 0, so a key holding a third
-    of the data is processed by ``salts`` tasks instead of one, whatever the join strategy.
-    ``how`` is ``inner`` or ``left`` (facts kept).
+    Fact rows of a key that holds at least ``share`` of all rows are spread over that key's
+    ``_salts`` sub-keys by a hash of the row, and only the dimension rows of those few hot
+    keys are replicated once per sub-key. Every other key joins on sub-key 0, so a key
+    holding a third of the data is processed by many tasks instead of one, whatever join
+    strategy Spark picks. ``how`` is ``inner`` or ``left`` (facts kept).
     """
-    hot = F.broadcast(hot_keys(facts, key, share))
-    spread_facts = facts.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    ).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    spread_dims = (
-        dims.join(hot, key, "left")
-        .withColumn("_salt", F.explode(copies))
-        .drop("_hot")
+    hot = F.broadcast(hot_keys(facts, key, share, rows_per_task))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    spread_facts = (
+        facts.join(hot, key, "left")
+        .withColumn("_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0)).cast("int"))
+        .drop("_salts")
     )
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)
+    spread_dims = dims.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_salts")
     return spread_facts.join(spread_dims, [key, "_salt"], how).drop("_salt")

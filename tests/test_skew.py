@@ -22,13 +22,13 @@ def test_salted_join_equals_plain_join(spark):
         [("hot", "A"), ("hot", "B")] + [(f"k{i}", "C") for i in range(50)], "key string, cat string"
     )
     plain = facts.join(dims, "key", "inner").collect()
-    salted = salted_join(facts, dims, "key", share=0.05, salts=8).collect()
+    salted = salted_join(facts, dims, "key", share=0.05, rows_per_task=100).collect()
     assert sorted(plain) == sorted(salted)
     left_plain = facts.join(dims, "key", "left").collect()
-    left_salted = salted_join(facts, dims, "key", how="left", share=0.05, salts=8).collect()
+    left_salted = salted_join(facts, dims, "key", how="left", share=0.05, rows_per_task=100).collect()
     assert sorted(left_plain, key=repr) == sorted(left_salted, key=repr)
 
 
 def test_hot_keys_are_bounded_by_share(spark):
     facts = spark.range(1000).select(F.when(F.col("id") < 400, "a").otherwise(F.col("id").cast("string")).alias("key"))
-    assert [r.key for r in hot_keys(facts, "key", 0.01).collect()] == ["a"]
+    assert [tuple(r) for r in hot_keys(facts, "key", 0.01, rows_per_task=150).collect()] == [("a", 3)]
