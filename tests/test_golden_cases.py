@@ -146,3 +146,12 @@ def test_tenure_trends(spark, golden):
     assert rows(users.rating_by_tenure(spark, golden)) == rows_of([(1, 2.75, 2), (2, 0.0, 1)])
     assert rows(users.length_by_tenure(spark, golden)) == rows_of([(1, 14.75, 2), (2, 5.0, 1)])
     assert rows(users.length_by_tenure_first_clause(spark, golden)) == rows_of([(1, 12.5, 2), (2, 5.0, 1)])
+
+
+def test_all_cities_top_category_equals_winners(spark, golden):
+    from ratelens.operators import categories as c
+    from ratelens.sources.tables import Tables
+
+    t = Tables(spark, golden)
+    ratings = c.city_category_ratings(t.businesses, t.reviews)
+    assert rows(c.all_cities_top_category(ratings)) == rows(c.top_category_per_city(ratings))
