@@ -13,18 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 RESULTS_SUBDIR = "ratelens-results"
 
+# Session setting naming the shared folder when the session has no checkpoint folder and
+# none can be set (for example on a Spark Connect session).
+RESULTS_DIR_CONF = "ratelens.results.dir"
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session names none."""
+    """The session's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint
+    folder, else ``ratelens.results.dir``; raises when the session names none."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         try:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path:
+        path = spark.conf.get(RESULTS_DIR_CONF, None)
     if not path:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set: ratelens needs a shared folder for results"
+            "no shared folder: set spark.checkpoint.dir (or ratelens.results.dir) for results"
         )
     return path.rstrip("/")
 
