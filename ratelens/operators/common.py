@@ -72,15 +72,20 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cpu_partitions(df.sparkSession), F.col(key)).distinct()
 
 
+# Inputs with at least this many splits are never re-spread: at the default split size
+# (128 MB) anything re-spread is at most a few GB, so the extra shuffle stays cheap.
+MAX_SPREAD_INPUT_SPLITS = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread CPU-heavy per-row work over at least ``min_partitions`` tasks.
 
     A scan has one task per file split, and a large file written as one row group is a
     single split, so text scoring over it would run on one core. When the input has fewer
-    partitions than the session's default parallelism, rows are hash-partitioned on all of
-    their (already pruned) columns: deterministic under task retries and, unlike a
-    round-robin deal, without a sort first. On large inputs, which have far more splits than
-    cores, this is a no-op and adds no shuffle.
+    splits than both the cores and :data:`MAX_SPREAD_INPUT_SPLITS`, rows are hash-partitioned
+    on all of their (already pruned) columns: deterministic under task retries and, unlike a
+    round-robin deal, without a sort first. Large inputs are left as they are, so no big
+    table is ever shuffled just to reach more cores.
     """
     spark = df.sparkSession
     try:
@@ -88,7 +93,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         current = df.rdd.getNumPartitions()
     except Exception:
         return df
-    if current >= target:
+    if current >= min(target, MAX_SPREAD_INPUT_SPLITS):
         return df
     return df.repartition(target, *[F.col(c) for c in df.columns])
 
