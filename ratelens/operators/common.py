@@ -95,7 +95,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         return df
     if current >= min(target, MAX_SPREAD_INPUT_SPLITS):
         return df
-    return df.repartition(target, *[F.col(c) for c in df.columns])
+    tasks = min(target, 4 * MAX_SPREAD_INPUT_SPLITS)
+    return df.repartition(tasks, *[F.col(c) for c in df.columns])
 
 
 def hot_keys(
