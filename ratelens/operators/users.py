@@ -9,6 +9,7 @@ from ratelens.functions.dates import four_digit_year, leading_int, year_text
 from ratelens.functions.ratings import half_up_ratio, to_units
 from ratelens.functions.text import strip_ws
 from ratelens.operators.common import one_per_key, top_k
+from ratelens.operators.profiles import business_cities
 
 COMPLIMENTS = ("compliment_hot", "compliment_more", "compliment_profile")
 
@@ -188,3 +189,32 @@ def user_rating_bias(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def elite_rating_gap(businesses: DataFrame, reviews: DataFrame, users: DataFrame) -> DataFrame:
+    """Per trimmed city: rated reviews and mean rating by reviewers with at least one elite
+    year versus all other known reviewers, and the difference of the two means.
+
+    Reviews are reduced to (user, business) partials first; the user flag and the business
+    city are then joined at that grain and rolled up per city.
+    """
+    pairs = (
+        reviews.filter(F.col("stars").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("user_id", "business_id")
+        .agg(F.count("*").alias("n"), F.sum("stars").alias("s"))
+    )
+    flags = one_per_key(users, "user_id", ["user_id", "elite"]).select(
+        "user_id", (F.coalesce(strip_ws(F.col("elite")), F.lit("")) != "").alias("is_elite")
+    )
+    joined = pairs.join(flags, "user_id", "inner").join(business_cities(businesses), "business_id", "inner")
+    elite_n = F.sum(F.when(F.col("is_elite"), F.col("n")))
+    elite_s = F.sum(F.when(F.col("is_elite"), F.col("s")))
+    other_n = F.sum(F.when(~F.col("is_elite"), F.col("n")))
+    other_s = F.sum(F.when(~F.col("is_elite"), F.col("s")))
+    per_city = joined.groupBy("city").agg(
+        F.coalesce(elite_n, F.lit(0)).cast("long").alias("elite_reviews"),
+        (elite_s / elite_n).alias("elite_avg_stars"),
+        F.coalesce(other_n, F.lit(0)).cast("long").alias("other_reviews"),
+        (other_s / other_n).alias("other_avg_stars"),
+    )
+    return per_city.withColumn("gap", F.col("elite_avg_stars") - F.col("other_avg_stars"))

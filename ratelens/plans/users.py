@@ -80,3 +80,8 @@ def reviewer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_rating_bias(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return u.user_rating_bias(t.businesses, t.reviews)
+
+
+def elite_rating_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return u.elite_rating_gap(t.businesses, t.reviews, t.users)
