@@ -42,10 +42,9 @@ def city_category_reviews(
     reviews over many tasks. Aggregate questions should use :func:`city_category_ratings`,
     which never builds the fan-out.
     """
-    facts = rated(reviews).select("business_id", F.col("stars").alias("rating"))
-    return salted_join(facts, _city_pieces(businesses, sep), "business_id").select(
-        "city", "category", "rating"
-    )
+    facts = rated(reviews).select("review_id", "business_id", F.col("stars").alias("rating"))
+    joined = salted_join(facts, _city_pieces(businesses, sep), "business_id", salt_by=["review_id"])
+    return joined.select("city", "category", "rating")
 
 
 def city_category_ratings(

@@ -122,17 +122,20 @@ def salted_join(
     how: str = "inner",
     share: float = 0.01,
     rows_per_task: int = 2_000_000,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Equi-join of a large fact table to a dimension on ``key``, with hot keys split.
 
     Fact rows of a key that holds at least ``share`` of all rows are spread over that key's
-    ``_salts`` sub-keys by a hash of the row, and only the dimension rows of those few hot
-    keys are replicated once per sub-key. Every other key joins on sub-key 0, so a key
-    holding a third of the data is processed by many tasks instead of one, whatever join
-    strategy Spark picks. ``how`` is ``inner`` or ``left`` (facts kept).
+    ``_salts`` sub-keys by a hash of ``salt_by`` (a row-unique column such as the fact's id;
+    all fact columns by default), and only the dimension rows of those few hot keys are
+    replicated once per sub-key. Every other key joins on sub-key 0, so a key holding a
+    third of the data is processed by many tasks instead of one, whatever join strategy
+    Spark picks. The salt is a pure function of row content, so a recomputed task sends
+    every row to the same sub-key. ``how`` is ``inner`` or ``left`` (facts kept).
     """
     hot = F.broadcast(hot_keys(facts, key, share, rows_per_task))
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or facts.columns)])
     spread_facts = (
         facts.join(hot, key, "left")
         .withColumn("_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0)).cast("int"))
