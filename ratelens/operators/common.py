@@ -86,6 +86,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     on all of their (already pruned) columns: deterministic under task retries and, unlike a
     round-robin deal, without a sort first. Large inputs are left as they are, so no big
     table is ever shuffled just to reach more cores.
+
+    Apply it to scans (with filters and projections) only: counting the partitions of a
+    plan that already contains a shuffle would run that shuffle once more.
     """
     spark = df.sparkSession
     try:

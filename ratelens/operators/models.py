@@ -30,11 +30,9 @@ def labelled_reviews(reviews: DataFrame, distinct: bool = False) -> DataFrame:
     share a review_id, so a copy never lands on the other side of the train / test split.
     """
     texts = reviews.select("review_id", "stars", "text")
-    if distinct:
-        texts = distinct_by_key(texts, "review_id")
+    texts = distinct_by_key(texts, "review_id") if distinct else spread(texts)
     return (
-        spread(texts)
-        .select(
+        texts.select(
             "review_id",
             star_level(F.col("stars")).alias("stars_level"),
             tokens(F.coalesce(F.col("text"), F.lit(""))).alias("words"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratelens.functions import checkins as ck
 from ratelens.functions.categories import canonical_categories, category_pieces
 from ratelens.functions.hours import weekly_hours
-from ratelens.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS, sentiment_score
+from ratelens.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS, sentiment_score, tokens
 
 RNG = random.Random(20240601)
 WORDS = list(POSITIVE_WORDS + NEGATIVE_WORDS) + ["goodness", "good_x", "not", "food", "x1", "Café"]
@@ -45,6 +45,13 @@ def test_sentiment_matches_plain_tokenising(spark):
     assert got == [python_score(t) for t in texts]
 
 
+def test_tokens_match_plain_tokenising(spark):
+    texts = [random_text() for _ in range(300)] + ["", "   ", "...", "a_b9 Ünïcode x"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [list(r[0]) for r in df.select(tokens(F.col("t"))).collect()]
+    assert got == [re.findall(r"[a-z0-9_]+", t.lower()) for t in texts]
+
+
 def python_minutes(v):
     parts = v.split("-")
     if len(parts) != 2:
