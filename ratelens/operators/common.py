@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratelens.sources.storage import new_output_dir, save_parquet
+
 
 def one_per_key(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key value.
@@ -136,8 +138,12 @@ def salted_join(
     third of the data is processed by many tasks instead of one, whatever join strategy
     Spark picks. The salt is a pure function of row content, so a recomputed task sends
     every row to the same sub-key. ``how`` is ``inner`` or ``left`` (facts kept).
+
+    The hot-key table is computed once and written to the shared folder (it has at most
+    ``1 / share`` rows), so both sides of the join read it instead of re-scanning the facts.
     """
-    hot = F.broadcast(hot_keys(facts, key, share, rows_per_task))
+    found = hot_keys(facts, key, share, rows_per_task)
+    hot = F.broadcast(save_parquet(found, new_output_dir(facts.sparkSession, "hot_keys")))
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or facts.columns)])
     spread_facts = (
         facts.join(hot, key, "left")
