@@ -63,13 +63,17 @@ def visit_pieces(checkins: DataFrame) -> DataFrame:
 
 
 def checkin_events(checkins: DataFrame) -> DataFrame:
-    """One typed row per well-formed visit: business_id, visit_time (no zone), hour."""
+    """One typed row per well-formed visit: business_id, visit_time and hour (0-23).
+
+    visit_time is the wall-clock time read in the session time zone; hour comes from the
+    text, so it never shifts with the zone.
+    """
     events = visit_pieces(checkins).select(
-        "business_id", ck.visit_time(F.col("piece")).alias("visit_time")
-    )
-    return events.filter(F.col("visit_time").isNotNull()).select(
-        "business_id", "visit_time", F.hour("visit_time").cast("int").alias("hour")
+        "business_id",
+        ck.visit_time(F.col("piece")).alias("visit_time"),
+        ck.visit_clock_hour(F.col("piece")).alias("hour"),
     )
+    return events.filter(F.col("hour").isNotNull())
 
 
 def visit_hours(checkins: DataFrame) -> DataFrame:
@@ -140,6 +144,9 @@ def checkins_by_weekday_hour(checkins: DataFrame) -> DataFrame:
     Extends the hour-of-day view to peak periods of the week; visits of businesses missing
     from the business table are kept.
     """
-    events = checkin_events(checkins)
-    weekday = ((F.dayofweek("visit_time") + 5) % 7 + 1).cast("int")
+    events = visit_pieces(checkins).select(
+        ck.visit_local_time(F.col("piece")).alias("local_time"),
+        ck.visit_clock_hour(F.col("piece")).alias("hour"),
+    ).filter(F.col("hour").isNotNull())
+    weekday = ((F.dayofweek("local_time") + 5) % 7 + 1).cast("int")
     return events.groupBy(weekday.alias("weekday"), "hour").agg(F.count("*").alias("visits"))

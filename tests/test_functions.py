@@ -56,7 +56,7 @@ def test_visit_hour_and_time(spark):
     pieces = [" 2016-05-02 19:10:00", "2018-01-02", "", "2017-01-01 02:00:00 ", "2017-02-30 10:00:00",
               "2017-01-01 7:5:1"]
     assert one_col(spark, pieces, "string", ck.visit_hour) == ["19", None, None, "02", "10", "7"]
-    times = one_col(spark, pieces, "string", ck.visit_time)
+    times = one_col(spark, pieces, "string", ck.visit_local_time)
     assert [t.isoformat() if t else None for t in times] == [
         "2016-05-02T19:10:00", None, None, "2017-01-01T02:00:00", None, None]
 
