@@ -27,14 +27,17 @@ def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_five_star_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 businesses with the most five-star reviews."""
     return d.top_five_star_count(_distribution(spark, base_dir))
 
 
 def top_five_star_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 businesses with the highest five-star share (at least 100 reviews)."""
     return d.top_five_star_ratio(_distribution(spark, base_dir))
 
 
 def polarization_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Businesses per tenth of one-star plus five-star share."""
     return d.polarization_histogram(_distribution(spark, base_dir))
 
 

@@ -19,24 +19,30 @@ def _ingest(spark: SparkSession, base_dir: str, file: str) -> DataFrame:
 
 
 def ingest_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed business rows from raw JSON lines, damaged lines quarantined."""
     return _ingest(spark, base_dir, "business.json")
 
 
 def ingest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed review rows from raw JSON lines, damaged lines quarantined."""
     return _ingest(spark, base_dir, "review.json")
 
 
 def ingest_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed user rows from raw JSON lines, damaged lines quarantined."""
     return _ingest(spark, base_dir, "user.json")
 
 
 def ingest_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed check-in rows from raw JSON lines, damaged lines quarantined."""
     return _ingest(spark, base_dir, "checkin.json")
 
 
 def malformed_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unusable raw line with its reason."""
     return f.malformed_lines(Tables(spark, base_dir).feed_lines)
 
 
 def route_mixed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record kind of each raw line from its keys, and whether it is misfiled."""
     return f.route_records(Tables(spark, base_dir).feed_lines)

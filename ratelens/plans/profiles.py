@@ -9,14 +9,17 @@ from ratelens.sources.tables import Tables
 
 
 def business_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile row per business: hours, ratings, sentiment and visits."""
     t = Tables(spark, base_dir)
     return p.business_scorecard(t.businesses, t.reviews, t.checkins)
 
 
 def monthly_review_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews, rated reviews and mean rating per city and month."""
     t = Tables(spark, base_dir)
     return p.monthly_review_volume(t.businesses, t.reviews)
 
 
 def review_volume_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per business and year: volume, rating and change against the previous year."""
     return p.review_volume_trend(Tables(spark, base_dir).reviews)

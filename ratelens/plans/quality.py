@@ -10,6 +10,7 @@ from ratelens.sources.tables import Tables
 
 
 def reference_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of broken references and idle entities per check."""
     t = Tables(spark, base_dir)
     return q.reference_integrity_report(t.businesses, t.reviews, t.users, t.checkins)
 

@@ -17,6 +17,7 @@ def _business_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word-list sentiment score of each distinct review."""
     return s.review_sentiment_scores(Tables(spark, base_dir).reviews)
 
 
@@ -26,18 +27,22 @@ def business_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total sentiment per canonical category combination."""
     return s.category_sentiment(_business_sentiment(spark, base_dir))
 
 
 def best_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 category combinations with the highest total sentiment."""
     return s.best_categories(s.category_sentiment(_business_sentiment(spark, base_dir)))
 
 
 def worst_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 category combinations with the lowest total sentiment."""
     return s.worst_categories(s.category_sentiment(_business_sentiment(spark, base_dir)))
 
 
 def canonical_category_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each business's category list in canonical order."""
     return s.canonical_category_sets(Tables(spark, base_dir).businesses)
 
 
@@ -49,9 +54,11 @@ def labelled_sentiment_round_trip(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def sentiment_by_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean sentiment and positive share per whole-star level."""
     return s.sentiment_by_star(Tables(spark, base_dir).reviews)
 
 
 def tenure_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean review sentiment by the reviewer's years on the site."""
     t = Tables(spark, base_dir)
     return s.tenure_sentiment(t.users, t.reviews)

@@ -34,18 +34,22 @@ def _history(spark: SparkSession, base_dir: str, length=u.full_length) -> DataFr
 
 
 def user_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: name, reviews written and compliments; also written as TSV."""
     return publish_tsv(_engagement(spark, base_dir), "user_engagement")
 
 
 def engagement_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users, their reviews and mean reviews per user."""
     return u.engagement_totals(_engagement(spark, base_dir))
 
 
 def top_reviewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 users who wrote the most reviews."""
     return u.top_reviewers(_engagement(spark, base_dir))
 
 
 def most_complimented(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 users with the most tracked compliments."""
     return u.most_complimented(_engagement(spark, base_dir))
 
 
@@ -57,31 +61,38 @@ def result_tsv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_year_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and review year: reviews, mean rating and length; also TSV."""
     return publish_tsv(_history(spark, base_dir), "user_year_history")
 
 
 def rating_by_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating and reviewers by years on the site."""
     return u.rating_by_tenure(_history(spark, base_dir))
 
 
 def length_by_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean review length and reviewers by years on the site."""
     return u.length_by_tenure(_history(spark, base_dir))
 
 
 def length_by_tenure_first_clause(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As length_by_tenure, measuring text up to the first comma, quote or brace."""
     return u.length_by_tenure(_history(spark, base_dir, u.first_clause_length))
 
 
 def reviewer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviewers, reviews and mean rating per join year and review year."""
     t = Tables(spark, base_dir)
     return u.reviewer_cohorts(t.users, t.reviews)
 
 
 def user_rating_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reviewer: rated reviews and mean deviation from business means."""
     t = Tables(spark, base_dir)
     return u.user_rating_bias(t.businesses, t.reviews)
 
 
 def elite_rating_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: mean rating of elite-year reviewers against other reviewers."""
     t = Tables(spark, base_dir)
     return u.elite_rating_gap(t.businesses, t.reviews, t.users)

@@ -1,21 +1,9 @@
-"""Lookup of runnable jobs by name across the ``ratelens.plans`` modules."""
+"""Lookup of runnable jobs by name (the library's job catalogue)."""
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
-import ratelens.plans as plans
+from ratelens.jobs import catalogue
 
 
 def all_jobs() -> dict:
-    found = {}
-    for mod in pkgutil.iter_modules(plans.__path__):
-        if mod.name == "sql":
-            continue
-        module = importlib.import_module(f"ratelens.plans.{mod.name}")
-        for name in dir(module):
-            fn = getattr(module, name)
-            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
-                found[name] = fn
-    return found
+    return catalogue()
