@@ -4,8 +4,9 @@
     python -m ratelens market_summary /data/reviews-2022 --out /data/out/market_summary
     python -m ratelens top_markets_by_reviews /data/reviews-2022 --show 10
 
-Use ``spark-submit -m``-style launchers or ``python -m`` with a configured Spark; the session
-is taken from ``SparkSession.builder.getOrCreate()``.
+The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings are taken
+from the Spark configuration (``spark-defaults.conf`` or ``spark-submit --conf``); on a
+cluster, submit this file with ``spark-submit`` and the same arguments.
 """
 
 from __future__ import annotations
