@@ -50,7 +50,7 @@ def visit_hour(piece: Column) -> Column:
 
 
 def _visit_part(piece: Column, i: int) -> Column:
-    return F.regexp_extract(strip_ws(piece), VISIT_PATTERN, i).cast("int")
+    return F.regexp_extract(strip_ws(piece), VISIT_PATTERN, i).try_cast("int")
 
 
 def visit_local_time(piece: Column) -> Column:

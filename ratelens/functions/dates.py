@@ -19,7 +19,7 @@ def leading_int(text: Column, n: int = 4) -> Column:
 def four_digit_year(text: Column) -> Column:
     """Year from the first four characters when they are four digits, else null."""
     head = F.substring(text, 1, 4)
-    return F.when(F.regexp_like(head, F.lit(r"^\d{4}$")), head.cast("int"))
+    return F.when(F.regexp_like(head, F.lit(r"^\d{4}$")), head.try_cast("int"))
 
 
 def month_text(date: Column) -> Column:

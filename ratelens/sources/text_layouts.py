@@ -102,7 +102,7 @@ def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.when(ok, _untext(group(1))).otherwise("unknown").alias("business_id"),
         F.when(ok, _untext(group(2))).otherwise("unknown").alias("categories"),
-        F.when(ok, group(3).cast("long")).otherwise(F.lit(0).cast("long")).alias("sentiment"),
+        F.when(ok, group(3).try_cast("long")).otherwise(F.lit(0).cast("long")).alias("sentiment"),
     )
 
 
