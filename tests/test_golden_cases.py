@@ -155,3 +155,9 @@ def test_all_cities_top_category_equals_winners(spark, golden):
     t = Tables(spark, golden)
     ratings = c.city_category_ratings(t.businesses, t.reviews)
     assert rows(c.all_cities_top_category(ratings)) == rows(c.top_category_per_city(ratings))
+
+
+def test_hours_by_weekday(spark, golden):
+    assert rows(hours.hours_by_weekday(spark, golden)) == rows_of([
+        ("Monday", 1, 1, 10.5, 0), ("Tuesday", 1, 1, 10.0, 0), ("Friday", 1, 1, -16.0, 1),
+        ("Saturday", 1, 1, 0.0, 0), ("Sunday", 1, 0, None, 0)])
