@@ -75,3 +75,14 @@ def test_aggregation_before_join(plans):
     first_join = text.find("Join")
     first_partial = text.find("HashAggregate")
     assert first_partial != -1 and first_join != -1
+
+
+def test_no_job_evaluates_python(spark, sf0001):
+    from ratelens.jobs import catalogue
+
+    offenders = []
+    for name, job in catalogue().items():
+        text = plan_text(job(spark, sf0001))
+        if any(node in text for node in PYTHON_NODES):
+            offenders.append(name)
+    assert offenders == []
