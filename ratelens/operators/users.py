@@ -218,3 +218,40 @@ def elite_rating_gap(businesses: DataFrame, reviews: DataFrame, users: DataFrame
         (other_s / other_n).alias("other_avg_stars"),
     )
     return per_city.withColumn("gap", F.col("elite_avg_stars") - F.col("other_avg_stars"))
+
+
+def reviewer_retention(users: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per (join year, review year): reviewers active that year, how many of them review
+    again in the next calendar year, and that share.
+
+    Reviews are reduced to distinct (user, year) pairs first; the next-year check is a join
+    of those pairs with themselves shifted by one year, so no join runs at review grain.
+    """
+    active = (
+        reviews.filter(F.col("user_id").isNotNull())
+        .select("user_id", four_digit_year(F.col("date")).alias("year"))
+        .filter(F.col("year").isNotNull())
+        .distinct()
+    )
+    again = active.select("user_id", (F.col("year") - 1).alias("year"), F.lit(True).alias("again"))
+    cohorts = (
+        one_per_key(users, "user_id", ["user_id", "yelping_since"])
+        .select("user_id", four_digit_year(F.col("yelping_since")).alias("join_year"))
+        .filter(F.col("join_year").isNotNull())
+    )
+    return (
+        active.join(again, ["user_id", "year"], "left")
+        .join(cohorts, "user_id", "inner")
+        .groupBy("join_year", F.col("year").alias("review_year"))
+        .agg(
+            F.count("*").alias("active_reviewers"),
+            F.count_if(F.col("again")).alias("returning_reviewers"),
+        )
+        .select(
+            F.col("join_year").cast("int"),
+            F.col("review_year").cast("int"),
+            F.col("active_reviewers").cast("long"),
+            F.col("returning_reviewers").cast("long"),
+            (F.col("returning_reviewers") / F.col("active_reviewers")).alias("retention_rate"),
+        )
+    )

@@ -96,3 +96,9 @@ def elite_rating_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city: mean rating of elite-year reviewers against other reviewers."""
     t = Tables(spark, base_dir)
     return u.elite_rating_gap(t.businesses, t.reviews, t.users)
+
+
+def reviewer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per join-year cohort and review year: active reviewers and the share returning next year."""
+    t = Tables(spark, base_dir)
+    return u.reviewer_retention(t.users, t.reviews)

@@ -161,3 +161,8 @@ def test_hours_by_weekday(spark, golden):
     assert rows(hours.hours_by_weekday(spark, golden)) == rows_of([
         ("Monday", 1, 1, 10.5, 0), ("Tuesday", 1, 1, 10.0, 0), ("Friday", 1, 1, -16.0, 1),
         ("Saturday", 1, 1, 0.0, 0), ("Sunday", 1, 0, None, 0)])
+
+
+def test_reviewer_retention(spark, golden):
+    assert rows(users.reviewer_retention(spark, golden)) == rows_of([
+        (2015, 2016, 1, 1, 1.0), (2015, 2017, 1, 0, 0.0), (2016, 2015, 1, 0, 0.0), (2016, 2017, 1, 0, 0.0)])
