@@ -7,6 +7,9 @@ run takes a fresh sub-folder, so nothing is ever overwritten or removed.
 
 from __future__ import annotations
 
+import functools
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +21,39 @@ RESULTS_SUBDIR = "ratelens-results"
 RESULTS_DIR_CONF = "ratelens.results.dir"
 
 
+@functools.cache
+def _local_dir(application_id: str) -> str:
+    """One temporary folder per local application: driver and tasks share the machine."""
+    return tempfile.mkdtemp(prefix=f"ratelens-{application_id}-")
+
+
+def _unnamed_dir(spark: SparkSession) -> str:
+    """Where results go when the session names no folder."""
+    if re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+        return _local_dir(spark.conf.get("spark.app.id", "application"))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = jvm.org.apache.hadoop.fs.FileSystem.get(conf)
+    if files.getUri().getScheme() == "file":
+        raise RuntimeError(
+            "executors share no folder: set spark.checkpoint.dir (or ratelens.results.dir)"
+        )
+    return files.getHomeDirectory().toString() + "/ratelens"
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint
-    folder, else ``ratelens.results.dir``; raises when the session names none."""
+    """The folder for results, as the first of these that is set: ``spark.checkpoint.dir``,
+    the context's checkpoint folder, ``ratelens.results.dir``.
+
+    Without any, local sessions use a temporary folder and clusters the user's home on their
+    default file system; a cluster whose default file system is local raises an error.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         try:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
-    if not path:
-        path = spark.conf.get(RESULTS_DIR_CONF, None)
-    if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or ratelens.results.dir) for results"
-        )
-    return path.rstrip("/")
+    return (path or spark.conf.get(RESULTS_DIR_CONF, None) or _unnamed_dir(spark)).rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
