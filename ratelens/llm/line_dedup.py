@@ -62,8 +62,9 @@ def repeated_line_bitmaps(docs: DataFrame, min_docs: int = 5, min_chars: int = 4
             "pos",
         )
     )
+    lines = keep(hashed, "line-hashes")
     order = ["h1", "h2", "doc_id", "pos"]
-    index = keep(hashed.repartitionByRange(*order).sortWithinPartitions(*order), "line-index")
+    index = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     # Counts are summed within each partition first, so a very common line costs little.
     repeated = (
         index.groupBy("h1", "h2", "doc_id")
@@ -72,9 +73,11 @@ def repeated_line_bitmaps(docs: DataFrame, min_docs: int = 5, min_chars: int = 4
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    # Joining written tables lets Spark split the rows of a common line over many tasks.
+    repeated = keep(repeated, "repeated-lines")
     bit = F.expr(f"shiftleft(1L, pos % {BITS})")
     return (
-        index.join(repeated, ["h1", "h2"])
+        lines.join(repeated, ["h1", "h2"])
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id", "text_hash", F.expr(f"pos div {BITS}").alias("word"))
         .agg(F.bit_or(bit).alias("bits"))

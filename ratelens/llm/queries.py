@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm import line_dedup, mixing
+from ratelens.llm import language_id, line_dedup, mixing
 from ratelens.llm.tables import read
 
 
@@ -20,3 +20,14 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
 def documents_mixed_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents, repeated so that sources take shares by the square root of their size."""
     return mixing.mix_sources(read(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents never teaches."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    held_out = F.coalesce(fold == 1, F.lit(False))
+    prototypes = language_id.language_prototypes(docs.where(~held_out))
+    return language_id.identify_languages(docs.select("doc_id", "text"), prototypes).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
