@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm import language_id, line_dedup, mixing
+from ratelens.llm import html_text, language_id, line_dedup, mixing
 from ratelens.llm.tables import read
 
 
@@ -31,3 +31,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "text"), prototypes).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(read(spark, base_dir, "pages"))
