@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm import html_text, language_id, line_dedup, mixing
+from ratelens.llm import html_text, language_id, line_dedup, mixing, packing
 from ratelens.llm.tables import read
 
 
@@ -36,3 +39,22 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(read(spark, base_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, byte_bpe_vocabulary()).select(
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
+
+
+def byte_bpe_vocabulary() -> str:
+    """The text of the vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
