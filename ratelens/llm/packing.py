@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ratelens.llm.tables import keep
 
 CACHED_WORDS = 300_000
+RANKED_TOGETHER = 50_000  # pieces of one length that a task ranks at once, about
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )  # how byte-level BPE vocabularies of this kind cut text into words
@@ -209,13 +210,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     the tasks grows with the number of lengths, not of pieces.
     """
     stored = keep(pieces, "token-pieces")
-    groups = max(1, int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups)).cast("int")
-    counts = stored.select("length", group.alias("group")).groupBy("length", "group").count()
-    counts = keep(counts, "piece-counts")
-    lengths = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    lengths = {r["length"]: r["count"] for r in stored.groupBy("length").count().toLocalIterator()}
     where = places(combine(lengths, capacity))
 
+    groups = F.lit([1 + lengths.get(n, 0) // RANKED_TOGETHER for n in range(capacity + 1)])
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.get(groups, F.col("length"))).cast("int")
+    counts = keep(stored.groupBy("length", group.alias("group")).count(), "piece-counts")
     before = "coalesce(sum(count) over (partition by length order by group"
     before += " rows between unbounded preceding and 1 preceding), 0)"
     firsts = counts.select("length", "group", F.expr(before).alias("first"))

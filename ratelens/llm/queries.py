@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm import html_text, language_id, line_dedup, mixing, packing
+from ratelens.llm import html_text, jaccard_join, language_id, line_dedup, mixing, packing
 from ratelens.llm.tables import read
 
 
@@ -58,3 +58,10 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def byte_bpe_vocabulary() -> str:
     """The text of the vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles are at least 85% alike."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    groups = jaccard_join.near_duplicate_groups(docs, words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")

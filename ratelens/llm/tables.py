@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.sources.storage import new_output_dir, save_parquet
+from ratelens.sources.storage import new_output_dir
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -17,4 +17,6 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 
     The written copy survives lost executors, and what follows does not recompute it.
     """
-    return save_parquet(df, new_output_dir(df.sparkSession, name))
+    path = new_output_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
