@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm import html_text, jaccard_join, language_id, line_dedup, mixing, packing
+from ratelens.llm import (
+    html_text,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    mixing,
+    packing,
+    repeated_passages,
+    sharding,
+    vector_dedup,
+    vector_search,
+)
 from ratelens.llm.tables import read
 
 
@@ -65,3 +76,32 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     groups = jaccard_join.near_duplicate_groups(docs, words=4, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return vector_dedup.near_duplicate_vectors(read(spark, base_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    vectors = read(spark, base_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of every document, with at most 64 MB of text in each."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return sharding.shard_documents(docs, 64 * 2**20).drop("text_hash")
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: what stays without passages of 200 bytes that occur more than once."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return repeated_passages.drop_repeated_passages(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
