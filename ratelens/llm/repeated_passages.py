@@ -86,13 +86,19 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                first, last, anchor, stretch = stretches(row.bytes, length)
-                if len(first):
-                    yield pd.DataFrame(
-                        {"doc_id": row.doc_id, "text_hash": row.text_hash, "place": first,
-                         "span": last - first, "anchor": anchor, "stretch": stretch}
-                    )
+            parts = [stretches(text, length) for text in batch["bytes"]]
+            first, last, anchor, stretch = (np.concatenate(column) for column in zip(*parts, strict=True))
+            sizes = [len(part[0]) for part in parts]
+            yield pd.DataFrame(
+                {
+                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
+                    "text_hash": np.repeat(batch["text_hash"].to_numpy(), sizes),
+                    "place": first,
+                    "span": last - first,
+                    "anchor": anchor,
+                    "stretch": stretch,
+                }
+            )
 
     columns = "doc_id long, text_hash long, place long, span long, anchor long, stretch long"
     found = keep(texts.mapInPandas(scan, columns), "stretches")
