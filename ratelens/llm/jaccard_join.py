@@ -29,6 +29,9 @@ from ratelens.llm.components import connected_components
 from ratelens.llm.shingles import mix, shingle_sets
 from ratelens.llm.tables import keep
 
+SKETCH_WORDS = 8  # 64-bit words of the sketch that buckets carry
+FINE_WORDS = 256  # and of the one that single pairs are tried with, which serves larger sets
+
 WEAK = 2  # plain segments with fewer shingles than this tell little
 WEAK_COST = 50.0  # index entries that a weak segment is worth avoiding
 
@@ -168,28 +171,52 @@ def shingle_keys(docs: DataFrame, words: int) -> DataFrame:
     return described.withColumn("set_key", F.expr("if(n_shingles > 0, set_key, null)"))
 
 
+def _sketch(shingles: np.ndarray, words: int) -> np.ndarray:
+    """Bits that each shingle of the set flips: two sketches differ in no more bits than the
+    sets differ in shingles."""
+    bits = 64 * words
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The shingles of the documents in ``wanted`` (``doc_id``): ``set_key, shingles``."""
+    """The sets of the documents in ``wanted`` (``doc_id``): ``set_key, size, sketch, fine, shingles``."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], words))
-            yield pd.DataFrame({"set_key": [_set_key(s) for s in sets], "shingles": [_as_long(s) for s in sets]})
+            yield pd.DataFrame(
+                {
+                    "set_key": [_set_key(s) for s in sets],
+                    "size": [len(s) for s in sets],
+                    "sketch": [_sketch(s, SKETCH_WORDS) for s in sets],
+                    "fine": [_sketch(s, FINE_WORDS) for s in sets],
+                    "shingles": [_as_long(s) for s in sets],
+                }
+            )
 
     texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-    return texts.select("text").mapInPandas(collect, "set_key long, shingles array<long>")
+    return texts.select("text").mapInPandas(collect, "set_key long, size long, sketch array<long>, fine array<long>, shingles array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets are as similar as ``percent``."""
+    left = sets.select(F.col("set_key").alias("a"), F.col("fine").alias("left"), F.col("size").alias("size_a"))
+    right = sets.select(F.col("set_key").alias("b"), F.col("fine").alias("right"), F.col("size").alias("size_b"))
+    flipped = F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
+    tried = pairs.join(right, "b").join(left, "a").where(
+        (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    )
+    pairs = keep(tried.select("a", "b"), "close-pairs")
+
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
+    shared, sizes = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
     return (
         pairs.join(right, "b")
         .join(left, "a")
-        .where(100 * F.least(F.size("left"), F.size("right")) >= percent * F.greatest(F.size("left"), F.size("right")))
-        .where((100 + percent) * shared >= percent * (F.size("left") + F.size("right")))
+        .where((100 + percent) * shared >= percent * sizes)
         .select("a", "b")
     )
 
@@ -200,7 +227,8 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     Sets that share an index entry form a bucket. First each is compared with the bucket's
     smallest key alone, which settles buckets of near copies however large they are. What
     stays unconnected is compared with more and more of the bucket's members until every
-    pair is either compared or connected through others, so no link is lost.
+    pair is either compared or connected through others, so no link is lost. Most pairs are
+    ruled out by their sketches, and only the others leave the join and meet their sets.
     """
     bucket = Window.partitionBy("signature")
     members = keep(
@@ -216,27 +244,34 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     sets = _sets_of(docs, wanted.select("doc_id").distinct(), words).dropDuplicates(["set_key"])
     sets = keep(sets, "shingle-sets")
 
+    members = keep(members.join(sets.select("set_key", "size", "sketch"), "set_key"), "open-buckets")
+    differing = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(SKETCH_WORDS))
+    close = f"({100 + percent}) * ({differing}) <= {100 - percent} * (x.size + y.size)"
+
     links, leaders = None, 1
     while True:
         ranked = members.withColumn("place", F.row_number().over(bucket.orderBy("set_key")))
         first = ranked.where(F.col("place") <= leaders).alias("x")
-        pairs = first.join(ranked.alias("y"), "signature").where("x.set_key < y.set_key and x.group != y.group")
+        pairs = first.join(ranked.alias("y"), "signature").where(
+            f"x.set_key < y.set_key and x.group != y.group and {close}"
+        )
         pairs = pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
         found = keep(_similar(pairs, sets, percent), "similar-sets")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         rest = keep(
             ranked.where(F.col("place") > leaders)
-            .select("signature", "set_key")
+            .drop("place", "group")
             .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-            .select("signature", "set_key", F.coalesce("component", "set_key").alias("group")),
+            .withColumn("group", F.coalesce("component", "set_key"))
+            .drop("component"),
             "open-buckets",
         )
         mixed = rest.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"))
         members = keep(rest.join(mixed.where("low < high").select("signature"), "signature"), "open-buckets")
         if members.isEmpty():
             return groups
-        leaders *= 4
+        leaders *= 16
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
