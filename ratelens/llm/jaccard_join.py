@@ -248,7 +248,7 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     differing = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(SKETCH_WORDS))
     close = f"({100 + percent}) * ({differing}) <= {100 - percent} * (x.size + y.size)"
 
-    links, leaders = None, 1
+    groups, leaders = None, 1
     while True:
         ranked = members.withColumn("place", F.row_number().over(bucket.orderBy("set_key")))
         first = ranked.where(F.col("place") <= leaders).alias("x")
@@ -257,8 +257,8 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
         )
         pairs = pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
         found = keep(_similar(pairs, sets, percent), "similar-sets")
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        # What earlier comparisons joined is carried on as one link per set, to its group.
+        groups = keep(connected_components(found if groups is None else found.union(groups)), "set-groups")
         rest = keep(
             ranked.where(F.col("place") > leaders)
             .drop("place", "group")
