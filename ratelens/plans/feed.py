@@ -11,9 +11,12 @@ from ratelens.sources.tables import Tables
 
 def _ingest(spark: SparkSession, base_dir: str, file: str) -> DataFrame:
     """Typed rows of one input file written to a new folder; damaged lines are written to a
-    quarantine folder beside it. Returns the written typed table."""
-    typed, quarantine = f.ingest(Tables(spark, base_dir).feed_lines, file)
+    quarantine folder beside it. Returns the written typed table.
+
+    Lines are parsed once, into a table that both outputs are taken from."""
     folder = new_output_dir(spark, f"ingest_{f.FILE_KIND[file]}")
+    lines = save_parquet(f.typed_lines(Tables(spark, base_dir).feed_lines, file), f"{folder}/lines")
+    typed, quarantine = f.split_usable(lines)
     quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return save_parquet(typed, f"{folder}/table")
 

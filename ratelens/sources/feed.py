@@ -2,8 +2,9 @@
 
 Each raw line is trimmed and parsed once into a VARIANT with ``try_parse_json``; fields are
 then taken by name and cast to the target type. A line is *good* when it parses as one JSON
-object; a good line is *usable* when it carries a non-empty string id for its file. Quoted
-numbers (``"4.5"``) are read as numbers and words in numeric fields become null.
+object; an object that repeats a key is ambiguous and counts as damaged. A good line is *usable*
+when it carries a non-empty string id for its file. Quoted numbers (``"4.5"``) are read as
+numbers; values of another type than the field's become null.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ ID_FIELD = {
 }
 
 
+END_MARK = "end of line"
+
+
 def read_json_lines(spark, files: dict[str, str]) -> DataFrame:
     """Raw lines of JSON-lines files as a feed table (line_id, file, line).
 
@@ -64,16 +68,39 @@ def _string_field(v: Column, name: str) -> Column:
     return F.when(_json_type(v, name) == "STRING", _field(v, name, "string"))
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _number_text(v: Column, name: str) -> Column:
+    """Text of a JSON number or of a number written as quoted text; anything else gives null."""
+    text = _field(v, name, "string")
+    kind = _json_type(v, name)
+    return F.when(~kind.startswith("BOOLEAN") & F.regexp_like(text, F.lit(NUMBER)), text)
+
+
+def _double_field(v: Column, name: str) -> Column:
+    number = _number_text(v, name).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def _whole_field(v: Column, name: str) -> Column:
+    """Whole numbers, ``3.0`` included; a number with a fraction gives null."""
+    number = _number_text(v, name).try_cast("decimal(38,12)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
+
+
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed VARIANT or null), ``is_blank`` and ``is_object``.
 
-    The trimmed line is parsed inside ``[...]`` and must give exactly one element, so text
-    after the first JSON value (``{"a": 1} {"b": 2}``) makes the line invalid instead of
-    being silently ignored.
+    The trimmed line is parsed as the first of two elements, ``[<line>, "<end mark>"]``. Unless
+    both come back, there was text after the line's JSON value (``{"a": 1} {"b": 2}``, or a
+    bracket that closes the list early), which makes the line invalid.
     """
     trimmed = strip_ws(F.col("line"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f',"{END_MARK}"]')))
+    single = (F.try_variant_get(wrapped, "$[1]", "string") == END_MARK) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
     doc = F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
     return (
         feed.withColumn("is_blank", trimmed == "")
@@ -125,33 +152,51 @@ def _category_list(doc: Column) -> Column:
 
 def _typed_columns(kind: str, doc: Column) -> list[Column]:
     def s(name: str) -> Column:
-        return _field(doc, name, "string").alias(name)
+        return _string_field(doc, name).alias(name)
+
+    def whole(name: str) -> Column:
+        return _whole_field(doc, name).alias(name)
 
     if kind == "business":
         return [
             s("business_id"), s("name"), s("city"), s("state"),
-            _field(doc, "stars", "double").alias("stars"),
+            _double_field(doc, "stars").alias("stars"),
             _category_list(doc).alias("categories"),
             _field(doc, "hours", "map<string,string>").alias("hours"),
         ]
     if kind == "review":
         return [
             s("review_id"), s("user_id"), s("business_id"),
-            _field(doc, "stars", "double").alias("stars"),
+            _double_field(doc, "stars").alias("stars"),
             s("text"), s("date"),
         ]
     if kind == "user":
         return [
             s("user_id"), s("name"), s("yelping_since"),
-            _field(doc, "compliment_hot", "bigint").alias("compliment_hot"),
-            _field(doc, "compliment_more", "bigint").alias("compliment_more"),
-            _field(doc, "compliment_profile", "bigint").alias("compliment_profile"),
+            whole("compliment_hot"), whole("compliment_more"), whole("compliment_profile"),
         ]
     if kind == "checkin":
         return [s("business_id"), s("date")]
     raise ValueError(f"unknown record kind {kind!r}")
 
 
+def typed_lines(feed: DataFrame, file: str) -> DataFrame:
+    """Every line of one input file, parsed once: ``line_id, file, reason`` and the entity's fields.
+
+    ``reason`` is null for usable lines.
+    """
+    status = line_status(feed.filter(F.col("file") == file))
+    return status.select("line_id", "file", "reason", *_typed_columns(FILE_KIND[file], F.col("doc")))
+
+
+def split_usable(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantined lines of what :func:`typed_lines` returned."""
+    return (
+        lines.filter(F.col("reason").isNull()).drop("file", "reason"),
+        lines.filter(F.col("reason").isNotNull()).select("line_id", "file", "reason"),
+    )
+
+
 def ingest(feed: DataFrame, file: str) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined lines of one input file.
 
@@ -159,13 +204,7 @@ def ingest(feed: DataFrame, file: str) -> tuple[DataFrame, DataFrame]:
     entity, one row per usable line (ids may repeat across lines); ``quarantine`` has
     ``line_id``, ``file`` and ``reason`` for every other line of that file.
     """
-    kind = FILE_KIND[file]
-    status = line_status(feed.filter(F.col("file") == file))
-    typed = status.filter(F.col("reason").isNull()).select(
-        "line_id", *_typed_columns(kind, F.col("doc"))
-    )
-    quarantine = status.filter(F.col("reason").isNotNull()).select("line_id", "file", "reason")
-    return typed, quarantine
+    return split_usable(typed_lines(feed, file))
 
 
 def route_records(feed: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Headerless text layouts used to exchange results with other tools.
 
 * TSV: one row per line, tab-separated, fixed schema on read.
-* Packed: ``key<TAB>v1,v2,...`` for the rating distribution.
+* Packed: ``k1,k2<TAB>v1,v2,...``, with one key column or several.
 * Labelled: ``key<TAB>Categories: c | Sentiment: n`` for per-business sentiment.
 
-Writers refuse to overwrite an existing folder. Null values in packed and labelled text are
-written as ``\\N`` and read back as null.
+Writers refuse to overwrite an existing folder. Values are written bare, without quotes. Null is
+``\\N``; a backslash, tab or line break inside a value is written as ``\\\\``, ``\\t``, ``\\n`` or
+``\\r``, and a comma inside a packed value as ``\\c``, so every value reads back as it was.
 """
 
 from __future__ import annotations
@@ -17,64 +18,68 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = r"\N"
+ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+PACKED_ESCAPES = ESCAPES | {",": r"\c"}
+
+
+def _text(c: Column, escapes: dict[str, str] = ESCAPES) -> Column:
+    text = F.replace(c.cast("string"), F.lit("\\"), F.lit(r"\\"))
+    for char, escaped in escapes.items():
+        text = F.replace(text, F.lit(char), F.lit(escaped))
+    return F.coalesce(text, F.lit(NULL_TOKEN))
+
+
+def _untext(c: Column, escapes: dict[str, str] = ESCAPES) -> Column:
+    def plain(piece: Column) -> Column:
+        for char, escaped in escapes.items():
+            piece = F.replace(piece, F.lit(escaped), F.lit(char))
+        return piece
+
+    # Between doubled backslashes every other one starts an escape.
+    return F.when(c != NULL_TOKEN, F.array_join(F.transform(F.split(c, r"\\\\"), plain), "\\"))
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
     """Write headerless tab-separated text; fails when ``path`` already exists."""
-    (
-        df.write.mode("errorifexists")
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("nullValue", NULL_TOKEN)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    line = F.concat_ws("\t", *[_text(F.col(c)) for c in df.columns])
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headerless tab-separated text with a fixed schema."""
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("nullValue", NULL_TOKEN)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    """Read headerless tab-separated text with a fixed schema; what does not parse is null."""
+    pieces = F.split(F.col("value"), "\t")
+    return spark.read.text(path).select(
+        *[_untext(F.get(pieces, i)).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema)]
     )
 
 
-def _text(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit(NULL_TOKEN))
-
+def _packed(df: DataFrame, columns: Sequence[str]) -> Column:
+    return F.concat_ws(",", *[_text(F.col(c), PACKED_ESCAPES) for c in columns])
 
-def _untext(c: Column) -> Column:
-    return F.when(c != NULL_TOKEN, c)
 
-
-def write_packed(df: DataFrame, path: str, key: str, values: Sequence[str]) -> None:
-    """Write ``key<TAB>v1,v2,...`` lines."""
-    line = F.concat(_text(F.col(key)), F.lit("\t"), F.concat_ws(",", *[_text(F.col(v)) for v in values]))
+def write_packed(df: DataFrame, path: str, key: str | Sequence[str], values: Sequence[str]) -> None:
+    """Write ``key<TAB>v1,v2,...`` lines; several key columns are joined by commas too."""
+    keys = [key] if isinstance(key, str) else key
+    line = F.concat(_packed(df, keys), F.lit("\t"), _packed(df, values))
     df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_packed(
-    spark: SparkSession, path: str, key: str, values: Sequence[tuple[str, str]]
+    spark: SparkSession, path: str, key: str | Sequence[str], values: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Read ``key<TAB>v1,v2,...`` lines back into typed columns.
+    """Read ``key<TAB>v1,v2,...`` lines back into text keys and typed values.
 
-    ``values`` are (name, Spark type) pairs; the line is split at its first tab and the rest
-    at commas, one piece per value.
+    ``values`` are (name, Spark type) pairs.
     """
-    raw = spark.read.text(path)
-    rest = F.substring_index(F.col("value"), "\t", -1)
-    fields = F.split(rest, ",")
-    cols = [_untext(F.substring_index(F.col("value"), "\t", 1)).alias(key)]
-    for i, (name, dtype) in enumerate(values):
-        cols.append(_untext(F.get(fields, i)).try_cast(dtype).alias(name))
-    return raw.select(*cols)
+    keys = [(name, "string") for name in ([key] if isinstance(key, str) else key)]
+    sides = F.split(F.col("value"), "\t")
+    return spark.read.text(path).select(
+        *[
+            _untext(F.get(F.split(F.get(sides, side), ","), i), PACKED_ESCAPES).try_cast(dtype).alias(name)
+            for side, columns in enumerate((keys, values))
+            for i, (name, dtype) in enumerate(columns)
+        ]
+    )
 
 
 LABELLED_PATTERN = r"^([^\t]*)\tCategories: (.*) \| Sentiment: (-?\d+)$"

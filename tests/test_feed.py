@@ -88,3 +88,27 @@ def test_read_json_lines_from_files(spark, scratch):
     typed, quarantine = feed.ingest(raw, "business.json")
     assert [r.business_id for r in typed.collect()] == ["b1"]
     assert [r.reason for r in quarantine.collect()] == ["not_object"]
+
+
+def test_text_after_the_object_and_repeated_keys_are_damage(spark):
+    lines = ['{"user_id": "u"}]', '{"user_id": "u"}] words', '{"user_id": "u"}, "x"', '{"user_id": "u", "user_id": "v"}', '{"user_id": "u"}']
+    rows = [(i, "user.json", line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id long, file string, line string")
+    assert {r.line_id: r.reason for r in feed.malformed_lines(df).collect()} == dict.fromkeys(range(4), "not_object")
+    assert [r.line_id for r in feed.route_records(df).where("kind = 'invalid'").orderBy("line_id").collect()] == [0, 1, 2, 3]
+    typed, _ = feed.ingest(df, "user.json")
+    assert [r.user_id for r in typed.collect()] == ["u"]
+
+
+def test_values_of_another_type_are_null(spark):
+    stars = {"true": None, '"NaN"': None, '"4.5d"': None, "[4]": None, '"-3"': -3.0, "4": 4.0, "2.25": 2.25}
+    rows = [(i, "business.json", '{"business_id": "b", "name": {"a": 1}, "stars": %s}' % v) for i, v in enumerate(stars)]
+    typed, _ = feed.ingest(spark.createDataFrame(rows, "line_id long, file string, line string"), "business.json")
+    got = {r.line_id: r for r in typed.collect()}
+    assert [got[i].stars for i in sorted(got)] == list(stars.values())
+    assert all(r.name is None for r in got.values())
+
+    whole = {"2.7": None, '"3.0"': 3, "true": None, "12": 12, '"x"': None, "null": None}
+    rows = [(i, "user.json", '{"user_id": "u", "compliment_hot": %s}' % v) for i, v in enumerate(whole)]
+    typed, _ = feed.ingest(spark.createDataFrame(rows, "line_id long, file string, line string"), "user.json")
+    assert [r.compliment_hot for r in typed.orderBy("line_id").collect()] == list(whole.values())

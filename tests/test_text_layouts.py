@@ -31,6 +31,8 @@ AWKWARD = [
     ("u4", 'Jo "JJ" | Smith, Jr.', 12, 1e-9),
     ("u5", "  padded  ", 1, 3.3333333333333335),
     ("u6", "Zoë \\ back\\slash", 2, 0.0),
+    ("u7", "\\N", 2, 0.0),
+    ("u8", "tab\tline\r\nbreak \\t \\\\n \\", 2, 0.0),
 ]
 
 
@@ -61,6 +63,17 @@ def test_packed_round_trip(spark, scratch):
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
 
 
+def test_packed_with_two_key_columns(spark, scratch):
+    # Made-up markets; one city name holds a comma, one value reads like the null mark.
+    rows = [("Reno", "NV", 5), ("St. Mary, North", "PA", 7), ("\\N", None, 1)]
+    df = spark.createDataFrame(rows, "city string, state string, reviews long")
+    path = os.path.join(scratch, "markets")
+    write_packed(df, path, ["city", "state"], ["reviews"])
+    assert "Reno,NV\t5" in [r[0] for r in spark.read.text(path).collect()]
+    back = read_packed(spark, path, ["city", "state"], [("reviews", "bigint")])
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
 def test_labelled_round_trip_and_bad_lines(spark, scratch):
     rows = [("b1", "Food, Cafes", 3), ("b2", "A | Sentiment: 5 | B", -3), ("unknown", "unknown", 0)]
     df = spark.createDataFrame(rows, "business_id string, categories string, sentiment long")
