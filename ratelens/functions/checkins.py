@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.text import strip_ws
 
-VISIT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+VISIT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def pieces(date: Column) -> Column:

@@ -74,50 +74,16 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cpu_partitions(df.sparkSession), F.col(key)).distinct()
 
 
-# Inputs with at least this many splits are never re-spread: at the default split size
-# (128 MB) anything re-spread is at most a few GB, so the extra shuffle stays cheap.
-MAX_SPREAD_INPUT_SPLITS = 64
+def hot_keys(facts: DataFrame, key: str, rows_per_task: int = 2_000_000) -> DataFrame:
+    """Keys with more than ``rows_per_task`` fact rows, and the number of sub-keys each needs.
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread CPU-heavy per-row work over at least ``min_partitions`` tasks.
-
-    A scan has one task per file split, and a large file written as one row group is a
-    single split, so text scoring over it would run on one core. When the input has fewer
-    splits than both the cores and :data:`MAX_SPREAD_INPUT_SPLITS`, rows are hash-partitioned
-    on all of their (already pruned) columns: deterministic under task retries and, unlike a
-    round-robin deal, without a sort first. Large inputs are left as they are, so no big
-    table is ever shuffled just to reach more cores.
-
-    Apply it to scans (with filters and projections) only: counting the partitions of a
-    plan that already contains a shuffle would run that shuffle once more.
-    """
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current >= min(target, MAX_SPREAD_INPUT_SPLITS):
-        return df
-    tasks = min(target, 4 * MAX_SPREAD_INPUT_SPLITS)
-    return df.repartition(tasks, *[F.col(c) for c in df.columns])
-
-
-def hot_keys(
-    facts: DataFrame, key: str, share: float, rows_per_task: int = 2_000_000, max_salts: int = 4096
-) -> DataFrame:
-    """Keys holding at least ``share`` of the fact rows, with the number of sub-keys each needs.
-
-    At most ``1 / share`` keys can qualify, so the result has a proven size bound and is
-    safe to broadcast. ``_salts`` is ``ceil(rows / rows_per_task)`` (at most ``max_salts``):
-    one on small inputs, thousands for a key holding a third of a very large table. The
-    per-key count is a partial/final hash aggregate over one column.
+    ``_salts`` is ``ceil(rows / rows_per_task)``, so a task's share of a key stays the same
+    however large the key grows. The count per key is a partial/final hash aggregate over one
+    column.
     """
     counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    salts = F.least(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
-    return counts.filter(F.col("_n") >= total * F.lit(share)).select(key, salts.alias("_salts"))
+    salts = F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int")
+    return counts.filter(F.col("_n") > rows_per_task).select(key, salts.alias("_salts"))
 
 
 def salted_join(
@@ -125,25 +91,25 @@ def salted_join(
     dims: DataFrame,
     key: str,
     how: str = "inner",
-    share: float = 0.01,
     rows_per_task: int = 2_000_000,
     salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Equi-join of a large fact table to a dimension on ``key``, with hot keys split.
 
-    Fact rows of a key that holds at least ``share`` of all rows are spread over that key's
+    Fact rows of a key with more than ``rows_per_task`` rows are spread over that key's
     ``_salts`` sub-keys by a hash of ``salt_by`` (a row-unique column such as the fact's id;
-    all fact columns by default), and only the dimension rows of those few hot keys are
-    replicated once per sub-key. Every other key joins on sub-key 0, so a key holding a
-    third of the data is processed by many tasks instead of one, whatever join strategy
-    Spark picks. The salt is a pure function of row content, so a recomputed task sends
-    every row to the same sub-key. ``how`` is ``inner`` or ``left`` (facts kept).
-
-    The hot-key table is computed once and written to the shared folder (it has at most
-    ``1 / share`` rows), so both sides of the join read it instead of re-scanning the facts.
+    all fact columns by default), and only the dimension rows of those keys are replicated
+    once per sub-key. Every other key joins on sub-key 0, so a key holding a third of the data
+    is processed by many tasks instead of one, whatever join strategy Spark picks. The salt is
+    a pure function of row content, so a recomputed task sends every row to the same sub-key.
+    ``how`` is ``inner`` or ``left`` (facts kept).
+
+    The hot-key table is computed once and written to the shared folder, so both sides of the
+    join read it instead of re-scanning the facts, and Spark knows its size when it chooses how
+    to join it. It has at most one row per ``rows_per_task`` facts.
     """
-    found = hot_keys(facts, key, share, rows_per_task)
-    hot = F.broadcast(save_parquet(found, new_output_dir(facts.sparkSession, "hot_keys")))
+    found = hot_keys(facts, key, rows_per_task)
+    hot = save_parquet(found, new_output_dir(facts.sparkSession, "hot_keys"))
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or facts.columns)])
     spread_facts = (
         facts.join(hot, key, "left")

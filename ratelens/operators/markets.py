@@ -15,7 +15,7 @@ from ratelens.functions.categories import category_pieces
 from ratelens.functions.ratings import half_up_ratio, to_units
 from ratelens.functions.sentiment import sentiment_score
 from ratelens.functions.text import strip_ws
-from ratelens.operators.common import one_per_key, rated, spread, top_k
+from ratelens.operators.common import one_per_key, rated, top_k
 
 MARKET_ORDER_TIEBREAK = ("city", "state")
 
@@ -147,11 +147,11 @@ def city_scorecard(
     """Market summary extended with net word-list sentiment and the best-rated category.
 
     One per-business aggregate of the reviews (rated count, star sum, sentiment) feeds the
-    market totals, the market sentiment and the per-category means, so review text is
-    scanned and scored once and never joined at review grain.
+    market totals, the market sentiment and the per-category means. Only the sentiment needs
+    the text, which the other branches leave out of their scans.
     """
     known = known_city_businesses(businesses)
-    texts = spread(reviews.select("business_id", "stars", "text"))
+    texts = reviews.select("business_id", "stars", "text")
     per_business = texts.groupBy("business_id").agg(
         F.count("stars").alias("review_count"),
         F.sum("stars").alias("star_sum"),

@@ -10,7 +10,7 @@ from ratelens.functions.hours import weekly_hours
 from ratelens.functions.ratings import star_level
 from ratelens.functions.sentiment import sentiment_score
 from ratelens.functions.text import strip_ws
-from ratelens.operators.common import one_per_key, spread
+from ratelens.operators.common import one_per_key
 from ratelens.operators.markets import checkin_totals
 
 
@@ -23,7 +23,7 @@ def business_scorecard(
     Reviews are scanned once and reduced to one row per business before the joins.
     """
     rated_star = F.when(F.col("stars").isNotNull(), F.col("stars"))
-    texts = spread(reviews.select("business_id", "stars", "text"))
+    texts = reviews.select("business_id", "stars", "text")
     per_business = texts.groupBy("business_id").agg(
         F.count(rated_star).alias("review_count"),
         F.avg(rated_star).alias("avg_stars"),

@@ -13,7 +13,7 @@ from ratelens.functions.categories import canonical_categories
 from ratelens.functions.dates import four_digit_year
 from ratelens.functions.ratings import star_level
 from ratelens.functions.sentiment import sentiment_score
-from ratelens.operators.common import one_per_key, spread, top_k
+from ratelens.operators.common import one_per_key, top_k
 
 
 def review_sentiment_scores(reviews: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def review_sentiment_scores(reviews: DataFrame) -> DataFrame:
     Copies of a review have equal scores, so the score is computed in the scan stage and
     only (review_id, business_id, score) rows are de-duplicated; text never shuffles.
     """
-    scored = spread(reviews.select("review_id", "business_id", "text")).select(
+    scored = reviews.select("review_id", "business_id", "text").select(
         "review_id", "business_id", sentiment_score(F.col("text")).alias("sentiment")
     )
     return scored.distinct()
@@ -34,7 +34,7 @@ def business_sentiment(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     A review without a business id is filed under 'unknown'; categories are the stored text,
     'unknown' when null or when the id has no business row; sentiment is 0 without reviews.
     """
-    texts = spread(reviews.select("business_id", "text"))
+    texts = reviews.select("business_id", "text")
     totals = texts.groupBy(
         F.coalesce(F.col("business_id"), F.lit("unknown")).alias("business_id")
     ).agg(F.sum(sentiment_score(F.col("text"))).alias("review_sentiment"))
@@ -71,7 +71,7 @@ def worst_categories(totals: DataFrame, k: int = 20) -> DataFrame:
 def sentiment_by_star(reviews: DataFrame) -> DataFrame:
     """Per whole-star level 1..5: reviews, mean score and share of positive scores."""
     level = star_level(F.col("stars"))
-    rated_texts = spread(reviews.filter(F.col("stars").isNotNull()).select("stars", "text"))
+    rated_texts = reviews.filter(F.col("stars").isNotNull()).select("stars", "text")
     scored = rated_texts.select(
         level.alias("stars_level"), sentiment_score(F.col("text")).alias("score")
     )
@@ -93,7 +93,7 @@ def tenure_sentiment(users: DataFrame, reviews: DataFrame) -> DataFrame:
     runs at user-year grain instead of review grain.
     """
     per_user_year = (
-        spread(reviews.select("user_id", "date", "text"))
+        reviews.select("user_id", "date", "text")
         .select(
             "user_id",
             four_digit_year(F.col("date")).alias("review_year"),

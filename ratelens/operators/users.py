@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.dates import four_digit_year, leading_int, year_text
 from ratelens.functions.ratings import half_up_ratio, to_units
 from ratelens.functions.text import strip_ws
-from ratelens.operators.common import one_per_key, top_k
+from ratelens.operators.common import one_per_key, salted_join, top_k
 from ratelens.operators.profiles import business_cities
 
 COMPLIMENTS = ("compliment_hot", "compliment_more", "compliment_profile")
@@ -168,25 +168,25 @@ def reviewer_cohorts(users: DataFrame, reviews: DataFrame) -> DataFrame:
 def user_rating_bias(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per reviewer: rated reviews and mean (stars - business mean) over their reviews.
 
-    mean_deviation = (sum of stars - sum over rows of the business mean) / rows. Reviews are
-    reduced to (user, business) partials first; the business means join on at that grain.
+    mean_deviation = (sum of stars - sum over rows of the business mean) / rows. The means come
+    straight from the reviews, so partial sums absorb a business with very many of them. They
+    meet the reviews in one join that splits such businesses over many tasks.
     """
     known = one_per_key(businesses, "business_id", ["business_id"])
-    pairs = (
-        reviews.filter(F.col("stars").isNotNull() & F.col("user_id").isNotNull())
-        .groupBy("user_id", "business_id")
-        .agg(F.count("*").alias("n"), F.sum("stars").alias("s"))
+    rows = reviews.filter(F.col("stars").isNotNull() & F.col("user_id").isNotNull()).select(
+        "user_id", "business_id", "stars"
+    )
+    means = (
+        rows.groupBy("business_id")
+        .agg(F.avg("stars").alias("business_mean"))
         .join(known, "business_id", "left_semi")
     )
-    means = pairs.groupBy("business_id").agg((F.sum("s") / F.sum("n")).alias("business_mean"))
     return (
-        pairs.join(means, "business_id", "inner")
+        salted_join(rows, means, "business_id", salt_by=["user_id"])
         .groupBy("user_id")
         .agg(
-            F.sum("n").cast("long").alias("rated_reviews"),
-            ((F.sum("s") - F.sum(F.col("n") * F.col("business_mean"))) / F.sum("n")).alias(
-                "mean_deviation"
-            ),
+            F.count("*").alias("rated_reviews"),
+            ((F.sum("stars") - F.sum("business_mean")) / F.count("*")).alias("mean_deviation"),
         )
     )
 
@@ -195,8 +195,8 @@ def elite_rating_gap(businesses: DataFrame, reviews: DataFrame, users: DataFrame
     """Per trimmed city: rated reviews and mean rating by reviewers with at least one elite
     year versus all other known reviewers, and the difference of the two means.
 
-    Reviews are reduced to (user, business) partials first; the user flag and the business
-    city are then joined at that grain and rolled up per city.
+    Reviews are reduced to (user, business) partials, which take the user's flag, and then to
+    two rows per business at most, which take the city.
     """
     pairs = (
         reviews.filter(F.col("stars").isNotNull() & F.col("user_id").isNotNull())
@@ -206,7 +206,12 @@ def elite_rating_gap(businesses: DataFrame, reviews: DataFrame, users: DataFrame
     flags = one_per_key(users, "user_id", ["user_id", "elite"]).select(
         "user_id", (F.coalesce(strip_ws(F.col("elite")), F.lit("")) != "").alias("is_elite")
     )
-    joined = pairs.join(flags, "user_id", "inner").join(business_cities(businesses), "business_id", "inner")
+    per_business = (
+        pairs.join(flags, "user_id", "inner")
+        .groupBy("business_id", "is_elite")
+        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    )
+    joined = per_business.join(business_cities(businesses), "business_id", "inner")
     elite_n = F.sum(F.when(F.col("is_elite"), F.col("n")))
     elite_s = F.sum(F.when(F.col("is_elite"), F.col("s")))
     other_n = F.sum(F.when(~F.col("is_elite"), F.col("n")))
@@ -224,6 +229,7 @@ def reviewer_retention(users: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per (join year, review year): reviewers active that year, how many of them review
     again in the next calendar year, and that share.
 
+    The share is null for the last year with reviews, whose next year is not known yet.
     Reviews are reduced to distinct (user, year) pairs first; the next-year check is a join
     of those pairs with themselves shifted by one year, so no join runs at review grain.
     """
@@ -234,6 +240,7 @@ def reviewer_retention(users: DataFrame, reviews: DataFrame) -> DataFrame:
         .distinct()
     )
     again = active.select("user_id", (F.col("year") - 1).alias("year"), F.lit(True).alias("again"))
+    last_year = active.agg(F.max("year")).scalar()
     cohorts = (
         one_per_key(users, "user_id", ["user_id", "yelping_since"])
         .select("user_id", four_digit_year(F.col("yelping_since")).alias("join_year"))
@@ -252,6 +259,8 @@ def reviewer_retention(users: DataFrame, reviews: DataFrame) -> DataFrame:
             F.col("review_year").cast("int"),
             F.col("active_reviewers").cast("long"),
             F.col("returning_reviewers").cast("long"),
-            (F.col("returning_reviewers") / F.col("active_reviewers")).alias("retention_rate"),
+            F.when(
+                F.col("review_year") < last_year, F.col("returning_reviewers") / F.col("active_reviewers")
+            ).alias("retention_rate"),
         )
     )

@@ -12,7 +12,7 @@ u AS (
 SELECT u.join_year, a.year AS review_year,
        CAST(count(*) AS BIGINT) AS active_reviewers,
        CAST(count(n.user_id) AS BIGINT) AS returning_reviewers,
-       count(n.user_id) / count(*) AS retention_rate
+       CASE WHEN a.year < (SELECT max(year) FROM active) THEN count(n.user_id) / count(*) END AS retention_rate
 FROM active a
 JOIN u USING (user_id)
 LEFT JOIN active n ON n.user_id = a.user_id AND n.year = a.year + 1

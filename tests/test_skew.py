@@ -22,16 +22,16 @@ def test_salted_join_equals_plain_join(spark):
         [("hot", "A"), ("hot", "B")] + [(f"k{i}", "C") for i in range(50)], "key string, cat string"
     )
     plain = facts.join(dims, "key", "inner").collect()
-    salted = salted_join(facts, dims, "key", share=0.05, rows_per_task=100).collect()
+    salted = salted_join(facts, dims, "key", rows_per_task=100).collect()
     assert sorted(plain) == sorted(salted)
     left_plain = facts.join(dims, "key", "left").collect()
-    left_salted = salted_join(facts, dims, "key", how="left", share=0.05, rows_per_task=100).collect()
+    left_salted = salted_join(facts, dims, "key", how="left", rows_per_task=100).collect()
     assert sorted(left_plain, key=repr) == sorted(left_salted, key=repr)
 
 
-def test_hot_keys_are_bounded_by_share(spark):
-    facts = spark.range(1000).select(F.when(F.col("id") < 400, "a").otherwise(F.col("id").cast("string")).alias("key"))
-    assert [tuple(r) for r in hot_keys(facts, "key", 0.01, rows_per_task=150).collect()] == [("a", 3)]
+def test_a_key_far_below_one_percent_of_the_rows_is_split(spark):
+    facts = spark.range(100_000).select(F.when(F.col("id") < 400, "a").otherwise(F.col("id").cast("string")).alias("key"))
+    assert [tuple(r) for r in hot_keys(facts, "key", rows_per_task=150).collect()] == [("a", 3)]
 
 
 def test_salt_spreads_a_hot_key_by_row_id(spark):
@@ -40,12 +40,12 @@ def test_salt_spreads_a_hot_key_by_row_id(spark):
         F.lit("hot").alias("key"), (F.col("id") % 2).alias("v"), F.col("id").alias("row_id")
     )
     dims = spark.createDataFrame([("hot", "A")], "key string, cat string")
-    hot = hot_keys(facts, "key", 0.5, rows_per_task=100)
+    hot = hot_keys(facts, "key", rows_per_task=100)
     assert [tuple(r) for r in hot.collect()] == [("hot", 20)]
     salts = (
         facts.withColumn("_salt", F.pmod(F.xxhash64("row_id"), F.lit(20)))
         .select("_salt").distinct().count()
     )
     assert salts == 20
-    joined = salted_join(facts, dims, "key", share=0.5, rows_per_task=100, salt_by=["row_id"])
+    joined = salted_join(facts, dims, "key", rows_per_task=100, salt_by=["row_id"])
     assert joined.count() == 2000
