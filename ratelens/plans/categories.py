@@ -42,6 +42,11 @@ def top_category_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.top_category_per_city(_ratings(spark, base_dir))
 
 
+def all_cities_top_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every city with rated businesses and its best-rated categories."""
+    return c.all_cities_top_category(_ratings(spark, base_dir))
+
+
 def random_city_winners(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Ten seeded picks from the best categories per city."""
     return c.random_city_winners(c.top_category_per_city(_ratings(spark, base_dir)), seed=seed)
