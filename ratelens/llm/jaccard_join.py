@@ -29,8 +29,7 @@ from ratelens.llm.components import connected_components
 from ratelens.llm.shingles import mix, shingle_sets
 from ratelens.llm.tables import keep
 
-SKETCH_WORDS = 8  # 64-bit words of the sketch that buckets carry
-FINE_WORDS = 256  # and of the one that single pairs are tried with, which serves larger sets
+SKETCH_WORDS = 8  # 64-bit words of the sketch that buckets carry, and the fewest of any sketch
 
 WEAK = 2  # plain segments with fewer shingles than this tell little
 WEAK_COST = 50.0  # index entries that a weak segment is worth avoiding
@@ -158,60 +157,75 @@ def shingle_index(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def shingle_keys(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: ``doc_id, text_hash, n_shingles, set_key``; the key is null for empty sets."""
+    """Per document: ``doc_id, text_hash, n_shingles, set_key, fine``.
+
+    The key is null for empty sets. ``fine`` is a sketch of about a bit for each shingle.
+    """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(len(s), _set_key(s)) for s in shingle_sets(batch["text"], words)]
-            result = pd.DataFrame(rows, columns=["n_shingles", "set_key"], dtype="int64")
+            rows = [(len(s), _set_key(s), _sketch(s)) for s in shingle_sets(batch["text"], words)]
+            result = pd.DataFrame(rows, columns=["n_shingles", "set_key", "fine"])
             yield result.assign(doc_id=batch["doc_id"].to_numpy(), text_hash=batch["text_hash"].to_numpy())
 
-    rows = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    described = rows.mapInPandas(describe, "doc_id long, text_hash long, n_shingles long, set_key long")
+    columns = "doc_id long, text_hash long, n_shingles long, set_key long, fine array<long>"
+    described = _named(docs).mapInPandas(describe, columns)
     return described.withColumn("set_key", F.expr("if(n_shingles > 0, set_key, null)"))
 
 
-def _sketch(shingles: np.ndarray, words: int) -> np.ndarray:
-    """Bits that each shingle of the set flips: two sketches differ in no more bits than the
-    sets differ in shingles."""
-    bits = 64 * words
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
+    )
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that each shingle of the set flips, at least one bit for each shingle.
+
+    Two sketches of equal length differ in no more bits than the sets differ in shingles. The
+    length is a power of two, so that a longer sketch folds to the length of a shorter one.
+    """
+    bits = 64 * SKETCH_WORDS
+    while bits < len(shingles):
+        bits *= 2
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
-    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+    return np.packbits(flips.astype(np.uint8) & 1, bitorder="little").view(np.int64)
 
 
-def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The sets of the documents in ``wanted`` (``doc_id``): ``set_key, size, sketch, fine, shingles``."""
+def _folded(sketch: str, word: str, length: str) -> str:
+    """SQL for one word of a sketch folded to ``length`` words."""
+    return f"aggregate(sequence({word}, size({sketch}) - 1, {length}), 0L, (bits, k) -> bits ^ {sketch}[k])"
 
-    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"], words))
-            yield pd.DataFrame(
-                {
-                    "set_key": [_set_key(s) for s in sets],
-                    "size": [len(s) for s in sets],
-                    "sketch": [_sketch(s, SKETCH_WORDS) for s in sets],
-                    "fine": [_sketch(s, FINE_WORDS) for s in sets],
-                    "shingles": [_as_long(s) for s in sets],
-                }
-            )
-
-    texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-    return texts.select("text").mapInPandas(collect, "set_key long, size long, sketch array<long>, fine array<long>, shingles array<long>")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are as similar as ``percent``."""
-    left = sets.select(F.col("set_key").alias("a"), F.col("fine").alias("left"), F.col("size").alias("size_a"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("fine").alias("right"), F.col("size").alias("size_b"))
-    flipped = F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differing = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
-    tried = pairs.join(right, "b").join(left, "a").where(
-        (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets are as similar as ``percent``.
+
+    Sketches rule out nearly all others, so only few texts are read again for their sets.
+    """
+    left = sets.select(F.col("set_key").alias("a"), F.col("fine").alias("left"), F.col("n_shingles").alias("size_a"))
+    right = sets.select(F.col("set_key").alias("b"), F.col("fine").alias("right"), F.col("n_shingles").alias("size_b"))
+    word = f"{_folded('left', 'i', 'length')} ^ {_folded('right', 'i', 'length')}"
+    tried = (
+        pairs.join(right, "b")
+        .join(left, "a")
+        .withColumn("length", F.least(F.size("left"), F.size("right")))
+        .withColumn("differing", F.expr(f"aggregate(sequence(0, length - 1), 0, (sum, i) -> sum + bit_count({word}))"))
+        .where((100 + percent) * F.col("differing") <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
     )
     pairs = keep(tried.select("a", "b"), "close-pairs")
 
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [_as_long(s) for s in shingle_sets(batch["text"], words)]
+            yield pd.DataFrame({"set_key": batch["set_key"], "shingles": found})
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    wanted = sets.select("set_key", "doc_id", "text_hash").join(wanted, "set_key", "left_semi")
+    texts = _named(docs).join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    found = keep(texts.select("set_key", "text").mapInPandas(collect, "set_key long, shingles array<long>"), "close-sets")
+
+    left = found.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
+    right = found.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
     shared, sizes = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
     return (
         pairs.join(right, "b")
@@ -239,12 +253,18 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
         .distinct(),
         "shared-signatures",
     )
-    examples = keys.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = examples.join(members.select("set_key").distinct(), "set_key", "left_semi")
-    sets = _sets_of(docs, wanted.select("doc_id").distinct(), words).dropDuplicates(["set_key"])
+    # Of documents with equal sets, one stands for all.
+    sets = (
+        keys.join(members.select("set_key").distinct(), "set_key", "left_semi")
+        .groupBy("set_key")
+        .agg(F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "fine"), F.struct("doc_id", "text_hash")).alias("one"))
+        .select("set_key", "one.*")
+    )
     sets = keep(sets, "shingle-sets")
 
-    members = keep(members.join(sets.select("set_key", "size", "sketch"), "set_key"), "open-buckets")
+    words_of = [_folded("fine", str(k), str(SKETCH_WORDS)) for k in range(SKETCH_WORDS)]
+    sketches = sets.select("set_key", F.col("n_shingles").alias("size"), F.expr(f"array({', '.join(words_of)})").alias("sketch"))
+    members = keep(members.join(sketches, "set_key"), "open-buckets")
     differing = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(SKETCH_WORDS))
     close = f"({100 + percent}) * ({differing}) <= {100 - percent} * (x.size + y.size)"
 
@@ -256,7 +276,7 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
             f"x.set_key < y.set_key and x.group != y.group and {close}"
         )
         pairs = pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
-        found = keep(_similar(pairs, sets, percent), "similar-sets")
+        found = keep(_similar(pairs, sets, docs, words, percent), "similar-sets")
         # What earlier comparisons joined is carried on as one link per set, to its group.
         groups = keep(connected_components(found if groups is None else found.union(groups)), "set-groups")
         rest = keep(
