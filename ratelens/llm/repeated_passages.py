@@ -5,7 +5,8 @@ GRAM bytes is smallest. Equal strings have equal anchors, so strings only need c
 those of the same anchor hash. Neighbouring strings mostly share their anchor, and the stretch
 of text that they cover together is hashed as one: where stretches repeat, as they do inside
 any long repeated passage, all their strings repeat. Only where one anchor hash has different
-stretches, at the edges of passages, are their strings hashed one by one.
+stretches, at the edges of passages, are their strings hashed one by one; and of these only
+strings whose larger part, before or after the anchor, another stretch shares.
 """
 
 from __future__ import annotations
@@ -51,9 +52,15 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one anchor: first and last start, anchor hash, hash of the stretch."""
+    """Runs of strings with one anchor, as columns.
+
+    These are the first start, how far the last start and the anchor lie behind it, the hashes
+    of the anchor and of the whole stretch, and hashes of what all strings have in common that
+    reach at least half their slack before the anchor, and all others; 0 if there are none.
+    The last two only narrow the search, so 15 bits do.
+    """
     if len(text) < length:
-        return (np.empty(0, dtype=np.int64),) * 4
+        return (np.empty(0, dtype=np.int64),) * 7
     gram = min(GRAM, length)
     substrings, places = Substrings(text), np.arange(len(text) - gram + 1)
     grams = substrings.hashes(places, places + gram)
@@ -62,9 +69,19 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     anchors = (_LOW - (smallest_ahead(ranked, length - gram + 1) & _LOW)).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(np.diff(anchors)) + 1])
     last = np.concatenate([first[1:] - 1, [len(anchors) - 1]])
-    shape = ((anchors[first] - first) * 2**20 + last - first).astype(np.uint64)
+    anchor, half = anchors[first], half_slack(length)
+    shape = ((anchor - first) * 2**20 + last - first).astype(np.uint64)
     whole = mix(substrings.hashes(first, last + length) + mix(shape))
-    return first, last, grams[anchors[first]].view(np.int64), whole.view(np.int64)
+    before, after = np.zeros((2, len(first)), dtype=np.int16)
+    early, late = anchor - first >= half, anchor - last < half
+    before[early] = substrings.hashes(anchor[early] - half, anchor[early] + gram) >> np.uint64(49)
+    after[late] = substrings.hashes(anchor[late], anchor[late] + length - half + 1) >> np.uint64(49)
+    return first, last - first, anchor - first, grams[anchor].view(np.int64), whole.view(np.int64), before, after
+
+
+def half_slack(length: int) -> int:
+    """Half the places that an anchor can take in a string, at least one."""
+    return (length - min(GRAM, length)) // 2 + 1
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -87,43 +104,71 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = [stretches(text, length) for text in batch["bytes"]]
-            first, last, anchor, stretch = (np.concatenate(column) for column in zip(*parts, strict=True))
+            place, span, lead, anchor, stretch, before, after = (np.concatenate(c) for c in zip(*parts, strict=True))
             sizes = [len(part[0]) for part in parts]
             yield pd.DataFrame(
                 {
                     "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
                     "text_hash": np.repeat(batch["text_hash"].to_numpy(), sizes),
-                    "place": first,
-                    "span": last - first,
+                    "place": place,
+                    "span": span,
+                    "lead": lead,
                     "anchor": anchor,
                     "stretch": stretch,
+                    "before": before,
+                    "after": after,
                 }
             )
 
-    columns = "doc_id long, text_hash long, place long, span long, anchor long, stretch long"
+    columns = (
+        "doc_id long, text_hash long, place long, span int, lead int, "
+        "anchor long, stretch long, before short, after short"
+    )
     found = keep(texts.mapInPandas(scan, columns), "stretches")
+    # Most anchors occur once, and nothing about them needs keeping.
+    repeats = keep(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     kinds = keep(
-        found.groupBy("anchor", "stretch").agg(
-            F.count("*").alias("times"), F.min(F.struct("doc_id", "text_hash", "place", "span")).alias("example")
-        ),
+        found.groupBy("anchor", "stretch")
+        .agg(
+            F.count("*").alias("times"),
+            F.min(F.struct("doc_id", "text_hash", "place", "span", "lead", "before", "after")).alias("example"),
+        )
+        .join(repeats, "anchor", "left_semi"),
         "stretch-kinds",
     )
     varied = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    edges = (
+    # Strings with the anchor far behind their start, then the others: first and last offset.
+    split = F.col("example.lead") - half_slack(length)
+    parts = F.array(
+        F.struct(F.col("example.before").alias("common"), F.lit(0).alias("low"), F.least("example.span", split).alias("high")),
+        F.struct(F.col("example.after").alias("common"), F.greatest(F.lit(0), split + 1).alias("low"), F.col("example.span").alias("high")),
+    )
+    halves = keep(
         kinds.join(varied, "anchor")
-        .groupBy("example.doc_id", "example.text_hash")
-        .agg(F.collect_list(F.struct("stretch", "example.place", "example.span")).alias("wanted"))
+        .select("anchor", "stretch", "example.doc_id", "example.text_hash", "example.place", F.posexplode(parts).alias("half", "part"))
+        .select("*", "part.*")
+        .where("low <= high")
+        .drop("part"),
+        "stretch-halves",
+    )
+    common = ["anchor", "half", "common"]
+    edges = (
+        halves.join(halves.groupBy(common).count().where("count > 1").drop("count"), common)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_list(F.struct("stretch", "place", "low", "high")).alias("wanted"))
     )
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 substrings = Substrings(row.bytes)
-                stretch, place, span = (np.array([w[k] for w in row.wanted]) for k in ("stretch", "place", "span"))
-                offset = np.concatenate([np.arange(s + 1) for s in span])
-                starts = np.repeat(place, span + 1) + offset
+                stretch, place, low, high = (
+                    np.array([w[k] for w in row.wanted]) for k in ("stretch", "place", "low", "high")
+                )
+                offset = np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high, strict=True)])
+                starts = np.repeat(place, high - low + 1) + offset
                 hashes = substrings.hashes(starts, starts + length).view(np.int64)
-                yield pd.DataFrame({"stretch": np.repeat(stretch, span + 1), "offset": offset, "string": hashes})
+                yield pd.DataFrame({"stretch": np.repeat(stretch, high - low + 1), "offset": offset, "string": hashes})
 
     hashed = (
         texts.join(keep(edges, "passage-edges"), ["doc_id", "text_hash"])
