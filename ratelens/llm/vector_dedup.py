@@ -1,16 +1,13 @@
 """Near-duplicate embeddings by quantised tile products.
 
-Random hyperplanes cut space into cells, several times over, so that nearly all close pairs
-share a cell in one of the cuts while most others never meet. Within a cell vectors are
-multiplied tile by tile in 8-bit precision. Each vector knows how far quantisation moved it,
-which bounds the error of every product: only pairs that may lie on either side of the
-threshold are multiplied again in double precision.
+Vectors are dealt into blocks, and every two blocks meet in one task, which multiplies them
+tile by tile in 8-bit precision, so no pair is left out. Each vector knows how far quantisation
+moved it, which bounds the error of every product: only pairs that may lie on either side of
+the threshold are multiplied again in double precision.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,15 +17,9 @@ from ratelens.llm.components import connected_components
 from ratelens.llm.tables import keep
 from ratelens.llm.vectors import unit_rows, usable
 
-TILE = 2000  # vectors on one side of a tile, about
-RECALL = 0.995  # of pairs just at the threshold; closer pairs meet more surely
-
-
-def cuts(count: int, cosine: float) -> tuple[int, int]:
-    """Hyperplanes in a cut, and cuts, for so many vectors: cells hold about TILE vectors."""
-    planes = max(0, math.ceil(math.log2(max(1, count) / TILE)))
-    together = (1 - math.acos(cosine) / math.pi) ** planes
-    return planes, 1 if not planes else math.ceil(math.log(1 - RECALL) / math.log(1 - together))
+TILE = 2000  # vectors on one side of a tile
+BLOCKS = 12  # at least; each vector is sent to so many tasks
+BLOCK = 16_000  # vectors in a block at most, about
 
 
 def quantise(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,31 +30,34 @@ def quantise(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scales, moved
 
 
-def linked(left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
-    """Which rows of ``left`` and ``right``, at unit length, reach the cosine: a 0/1 matrix."""
+def linked(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``left`` and ``right``, rows at unit length, of the pairs that reach the cosine."""
     codes_l, scales_l, moved_l = quantise(left)
     codes_r, scales_r, moved_r = quantise(right)
-    # Sums of 8-bit products are whole numbers that single precision holds exactly.
     products = codes_l.astype(np.float32) @ codes_r.astype(np.float32).T
-    products = products * scales_l[:, None] * scales_r
-    error = moved_l[:, None] + (1 + moved_l[:, None]) * moved_r + 1e-6
-    result = products - error >= cosine
-    rows, columns = np.nonzero(~result & (products + error >= cosine))
-    for part in range(0, len(rows), 100_000):
-        r, c = rows[part : part + 100_000], columns[part : part + 100_000]
-        result[r, c] = (left[r] * right[c]).sum(axis=1) >= cosine
-    return result
-
-
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int = 5) -> DataFrame:
+    products *= scales_r.astype(np.float32)
+    rounding = 1e-6 + left.shape[1] * 2.0**-23  # of sums in single precision
+    # Most pairs are ruled out by the largest error that their row can have.
+    least = (cosine - moved_l - (1 + moved_l) * moved_r.max() - rounding) / scales_l
+    rows, columns = np.nonzero(products >= least.astype(np.float32)[:, None])
+    found = products[rows, columns] * scales_l[rows]
+    error = moved_l[rows] + (1 + moved_l[rows]) * moved_r[columns] + rounding
+    result = found - error >= cosine
+    unsure = np.flatnonzero(~result & (found + error >= cosine))
+    for first in range(0, len(unsure), 100_000):
+        part = unsure[first : first + 100_000]
+        result[part] = (left[rows[part]] * right[columns[part]]).sum(axis=1) >= cosine
+    return rows[result], columns[result]
+
+
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Per row of ``vec_id, embedding``: ``vec_id, n_links, component_id, kept``.
 
-    Vectors link when their cosine, in double precision, is at least ``cosine``. Of pairs just
-    at the threshold, about RECALL are found; links are never made below it. ``n_links``
-    counts the others linked directly, ``component_id`` is the smallest ``vec_id`` reachable,
-    and ``kept`` marks the vector that has it. Vectors without a direction link with nothing.
-    Equal vectors are compared once and counted as often as they occur. All vectors must
-    have the same number of components.
+    Vectors link when their cosine, in double precision, is at least ``cosine``; all pairs are
+    compared. ``n_links`` counts the others linked directly, ``component_id`` is the smallest
+    ``vec_id`` reachable, and ``kept`` marks the vector that has it. Vectors without a direction
+    link with nothing. Equal vectors are compared once and counted as often as they occur. All
+    vectors must have the same number of components.
     """
     names = [F.xxhash64("vector").alias("k1"), F.xxhash64(F.lit(1), "vector").alias("k2")]
     rows = usable(vectors)
@@ -73,60 +67,43 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int =
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("times"), F.first("vector").alias("vector")),
         "distinct-vectors",
     )
-    planes, repeats = cuts(distinct.count(), cosine)
-
-    @F.pandas_udf("array<long>")
-    def cells(column: pd.Series) -> pd.Series:
-        units = unit_rows(column)
-        normals = np.random.default_rng(seed).standard_normal((repeats * planes, units.shape[1]))
-        above = (units @ normals.T > 0).reshape(len(units), repeats, planes)
-        return pd.Series(list(above @ (1 << np.arange(planes, dtype=np.int64))))
-
-    placed = keep(distinct.select("vec_id", "times", "vector", cells("vector").alias("cells")), "vector-cells")
-    spread = placed.select("vec_id", "times", "vector", "cells", F.posexplode("cells").alias("cut", "cell"))
-    # Crowded cells are split into blocks, and every two blocks of a cell make a tile.
-    sizes = placed.select(F.posexplode("cells").alias("cut", "cell")).groupBy("cut", "cell").count()
-    sizes = keep(sizes.select("cut", "cell", F.ceil(F.col("count") / TILE).alias("blocks")), "cell-sizes")
-    block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
+    blocks = max(BLOCKS, -(-distinct.count() // BLOCK))
     tiles = (
-        spread.join(sizes, ["cut", "cell"])
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        distinct.select("vec_id", "times", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        cut, low, high = int(tile["cut"].iloc[0]), tile["low"].iloc[0], tile["high"].iloc[0]
-        units, places = unit_rows(tile["vector"]), np.stack(tile["cells"].to_numpy())
-        ids, times, blocks = (tile[c].to_numpy() for c in ("vec_id", "times", "block"))
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        if not len(left) or not len(right):
-            return pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
-        found = linked(units[left], units[right], cosine)
-        if low == high:
-            np.fill_diagonal(found, False)
-        a, b = np.nonzero(found)
-        a, b = left[a], right[b]
-        # A pair that meets in several cuts counts in the first.
-        new = ~(places[a, :cut] == places[b, :cut]).any(axis=1)
-        a, b = a[new], b[new]
-        links = np.bincount(a, times[b], len(ids))
-        if low != high:
-            links += np.bincount(b, times[a], len(ids))
-        root = ids.copy()
-        while True:  # the smallest id that links lead to within the tile
-            before = root.copy()
-            np.minimum.at(root, a, before[b])
-            np.minimum.at(root, b, before[a])
-            if (root == before).all():
-                break
-        some = links > 0
-        return pd.DataFrame({"vec_id": ids[some], "links": links[some].astype("int64"), "root": root[some]})
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        low, high = pair["low"].iloc[0], pair["high"].iloc[0]
+        ids, times, block = (pair[c].to_numpy() for c in ("vec_id", "times", "block"))
+        units = unit_rows(pair["vector"])
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        found = [pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")]
+        for i in range(0, len(left), TILE):
+            for j in range(i if low == high else 0, len(right), TILE):
+                rows, columns = left[i : i + TILE], right[j : j + TILE]
+                a, b = linked(units[rows], units[columns], cosine)
+                a, b = rows[a], columns[b]
+                if low == high and i == j:  # each pair once, and none of a vector with itself
+                    a, b = a[a < b], b[a < b]
+                if not len(a):
+                    continue
+                links = np.bincount(a, times[b], len(ids)) + np.bincount(b, times[a], len(ids))
+                root = ids.copy()
+                while True:  # the smallest id that links lead to within the tile
+                    before = root.copy()
+                    np.minimum.at(root, a, before[b])
+                    np.minimum.at(root, b, before[a])
+                    if (root == before).all():
+                        break
+                some = links > 0
+                found.append(pd.DataFrame({"vec_id": ids[some], "links": links[some].astype("int64"), "root": root[some]}))
+        return pd.concat(found)
 
-    columns = ["cut", "cell", "low", "high", "block", "vec_id", "times", "vector", "cells"]
     found = keep(
-        tiles.select(columns)
-        .groupBy("cut", "cell", "low", "high")
+        tiles.select("low", "high", "block", "vec_id", "times", "vector")
+        .groupBy("low", "high")
         .applyInPandas(compare, "vec_id long, links long, root long"),
         "vector-links",
     )

@@ -183,6 +183,19 @@ def test_close_vectors_link_as_in_all_pairs(spark):
     assert all(found[i]["kept"] for i in range(len(links), len(found)))
 
 
+def test_no_link_at_the_threshold_is_lost_among_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "TILE", 20)
+    draw = np.random.default_rng(12)
+    first, other = draw.standard_normal((2, 1500, 16))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    rows = np.concatenate([first, 0.901 * first + (1 - 0.901**2) ** 0.5 * other])
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicate_vectors(vectors).collect()}
+    assert [found[i] for i in range(3000)] == ((rows @ rows.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_nearest_vectors_match_a_full_search(spark):
     vectors, cosines = vector_rows(spark)
     found = vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), share=1.0).collect()
