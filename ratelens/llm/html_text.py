@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and commas and passes them to its ancestors, less
 with distance. A container's points are discounted by the share of its text that is links.
-The best container is kept with those of its siblings that read like it; navigation,
-headers, footers, forms, adverts and comments inside it are left out.
+The best container is kept with the headings above it and the text beside it that is not mostly
+links; navigation, page headers, footers, forms, adverts and comments are left out.
 """
 
 from __future__ import annotations
@@ -61,8 +61,12 @@ BOILERPLATE_NAMES = frozenset(
     " newsletter subscribe subscription signup login share sharing social related recommended"
     " widget toolbar pager pagination copyright skip".split()
 )
+HEADER_NAMES = frozenset({"header", "masthead"})
+# A header named after one of these holds the title of an article, not that of the site.
+ARTICLE_NAMES = frozenset("article chapter content entry post section story".split())
 LAYOUT_WORDS = frozenset({"has", "with", "no", "without", "is"})  # "with-sidebar" is no sidebar
 ARTICLES = frozenset({"article", "main"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 HOLDS_PAGE = ARTICLES | {"html", "body"}
 
 
@@ -82,7 +86,9 @@ def _is_boilerplate(tag: str, attributes: str, inside_article: bool, by_name: bo
         if by_name and name in ("class", "id"):
             for label in value.split():
                 words = re.split(r"[-_]+|\d+", label)
-                if words[0] not in LAYOUT_WORDS and not BOILERPLATE_NAMES.isdisjoint(words):
+                of_article = inside_article or not ARTICLE_NAMES.isdisjoint(words)
+                names = BOILERPLATE_NAMES - HEADER_NAMES if of_article else BOILERPLATE_NAMES
+                if words[0] not in LAYOUT_WORDS and not names.isdisjoint(words):
                     return True
     return False
 
@@ -168,7 +174,7 @@ class Page:
         self._open[tag] = self._open.get(tag, 0) + 1
 
     def main_text(self) -> str:
-        """The blocks of the best container and its like siblings, one per line."""
+        """The blocks of the best container and of what belongs to it, one per line."""
         if not self.blocks:
             return ""
         count = len(self.tags)
@@ -196,15 +202,31 @@ class Page:
                 best = holder
                 break
             holder = self.parents[holder]
-        kept = {best} | {
-            e
-            for e in range(1, count)
-            if best and self.parents[e] == self.parents[best] and score[e] >= max(10, score[best] / 5)
-        }
-        chosen = [False] * count
-        for element in range(count):
-            chosen[element] = element in kept or (element > 0 and chosen[self.parents[element]])
-        return "\n".join(text for element, text, _ in self.blocks if chosen[element])
+        else:
+            while best and chars[self.parents[best]] == chars[best]:  # a mere wrapper
+                best = self.parents[best]
+        holder = self.parents[best]
+        # Text beside an <article> is not part of it, unless <main> holds both.
+        alone = self.tags[best] in ARTICLES and not self.in_article[holder]
+        around, element = {0}, best
+        while element:
+            element = self.parents[element]
+            around.add(element)
+        chosen = [best == 0] * count
+        for element in range(1, count):
+            parent = self.parents[element]
+            chosen[element] = (
+                element == best
+                or chosen[parent]
+                or (parent in around and self.tags[element] in HEADINGS)
+                or (parent == holder and not alone and 2 * linked[element] <= chars[element])
+                or (parent == holder and score[element] >= max(10, score[best] / 5))
+            )
+        return "\n".join(
+            text
+            for element, text, links in self.blocks
+            if chosen[element] or (element == holder and not alone and 2 * links <= len(text))
+        )
 
 
 def main_text(html: str | None) -> str:

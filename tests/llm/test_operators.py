@@ -225,3 +225,18 @@ def test_article_text_without_the_rest_of_the_page():
     assert html_text.main_text(page) == "A & B\nOne, two three four\nFive"
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain", "<script>x")] == ["", "", "", "plain", ""]
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_headings_and_short_text_beside_the_longest_part_stay():
+    long = "<p>" + "Many words, and more of them. " * 9
+    links = "<div><a href=/a>One</a> | <a href=/b>Two</a></div>"
+    page = f"<div><h1>Title</h1><p>Lead</p>{links}Loose<div>{long * 10}</div><section><h2>Next</h2><p>Short</section></div>"
+    text = ["Many words, and more of them. " * 9] * 10
+    expected = "\n".join(["Title", "Lead", "Loose", *(t.strip() for t in text), "Next", "Short"])
+    assert html_text.main_text(page) == expected
+    assert html_text.main_text(f"<body><div>{links}</div><div>{page}</div></body>") == expected
+    for holder in ("article", "div"):
+        page = f'<div class="header">Site</div><{holder}><div class="post-header"><h1>Title</h1></div><div>{long}</div></{holder}>'
+        assert html_text.main_text(page) == f"Title\n{text[0].strip()}"
+    assert html_text.main_text(f"<main><h1>Title</h1><article>{long}</article></main>") == f"Title\n{text[0].strip()}"
+    assert html_text.main_text(f"<body><div>Buy</div><article>{long}</article></body>") == text[0].strip()
