@@ -64,14 +64,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5, s
 
     Both tables have ``vec_id, embedding``. Nearness is the cosine in double precision, ties
     go to the smaller ``vec_id``, and a query is no neighbour of itself. Each query is scored
-    against the cells nearest to it that hold at least ``share`` of all vectors; where there
-    are no clusters to exploit, recall needs a large share. Vectors without a direction take
-    no part. Centroids are fitted on about SAMPLED_VECTORS rows; every row is indexed.
+    against the cells nearest to it that hold at least ``share`` of all vectors, and more than
+    ``count``; where there are no clusters to exploit, recall needs a large share. Vectors without
+    a direction take no part. Centroids are fitted on about SAMPLED_VECTORS of the distinct
+    vectors; every row is indexed.
     """
     rows = usable(vectors)
-    total = rows.count()
+    total, distinct = rows.agg(F.count("*"), F.count_distinct(F.xxhash64("vector"))).first()
+    wanted = max(share * total, count + 1)  # one may be the query itself
     drawn = F.pmod(F.xxhash64(F.lit(9), "vector"), F.lit(1 << 30)) < int(
-        min(1.0, SAMPLED_VECTORS / max(1, total)) * (1 << 30)
+        min(1.0, SAMPLED_VECTORS / max(1, distinct)) * (1 << 30)
     )
     sample = rows.where(drawn).select("vector").distinct().toPandas()["vector"]
     if not len(sample):
@@ -95,7 +97,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5, s
     def cells_near(column: pd.Series) -> pd.Series:
         units = unit_rows(column)
         first, second = (squared_distances(u, g) for u, g in zip((units[:, :half], units[:, half:]), grids, strict=True))
-        return pd.Series([nearest_cells(a, b, sizes, share * total) for a, b in zip(first, second, strict=True)])
+        return pd.Series([nearest_cells(a, b, sizes, wanted) for a, b in zip(first, second, strict=True)])
 
     asked = keep(usable(queries).withColumn("cells", cells_near("vector")), "vector-queries")
     # Blocks of a cell's vectors meet blocks of the queries that reach the cell.

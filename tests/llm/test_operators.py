@@ -205,6 +205,16 @@ def test_nearest_vectors_match_a_full_search(spark):
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
 
 
+def test_small_and_repetitive_tables_give_all_neighbours(spark, monkeypatch):
+    draw = np.random.default_rng(13)
+    for size in (4, 5, 6):
+        few = spark.createDataFrame(list(enumerate(draw.standard_normal((size, 16)).tolist())), "vec_id long, embedding array<double>")
+        assert vector_search.nearest_neighbours(few, few).count() == size * min(5, size - 1)
+    monkeypatch.setattr(vector_search, "SAMPLED_VECTORS", 10)
+    copies = spark.range(1000).selectExpr("id vec_id", "array(1D, id % 2, 0D, 1D) embedding")
+    assert vector_search.nearest_neighbours(copies, copies.where("vec_id < 10")).count() == 50
+
+
 def test_shards_hold_every_document_within_the_limit(spark, scratch):
     docs = documents(spark, [*ODD, *invented(11, 200)])
     rows = sharding.shard_documents(docs, 5000).collect()
