@@ -99,15 +99,18 @@ def text_groups(texts: pd.Series) -> Iterator[slice]:
 def language_prototypes(labelled: DataFrame, rows_per_language: int = 5000) -> DataFrame:
     """Learn one prototype per language from ``text`` and ``lang``: ``lang, prototype``.
 
-    About ``rows_per_language`` texts of each language are used, chosen by a hash of the
-    text, so the cost of learning does not grow with the table. Rows with a null in either
-    column are left out, and so are languages whose texts hold no letters.
+    About ``rows_per_language`` distinct texts of each language are used, chosen by a hash of
+    the text, so the cost of learning does not grow with the table. Copies count once. Rows with
+    a null in either column are left out, and so are languages whose texts hold no letters.
     """
-    known = labelled.select("text", "lang").where("text is not null and lang is not null")
+    known = labelled.where("text is not null and lang is not null").select(
+        "text", "lang", F.xxhash64("text").alias("text_hash")
+    )
     share = F.least(F.lit(1.0), rows_per_language / F.col("n"))
-    shares = known.groupBy("lang").agg(F.count("*").alias("n")).select("lang", share.alias("share"))
-    spread = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    chosen = known.join(F.broadcast(shares), "lang").where(spread < F.col("share"))
+    shares = known.groupBy("lang").agg(F.count_distinct("text_hash").alias("n")).select("lang", share.alias("share"))
+    spread = F.pmod("text_hash", F.lit(1 << 20)) / F.lit(float(1 << 20))
+    drawn = known.join(F.broadcast(shares), "lang").where(spread < F.col("share"))
+    chosen = drawn.dropDuplicates(["lang", "text_hash"])
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiler, sums = Profiler(), {}
@@ -118,7 +121,8 @@ def language_prototypes(labelled: DataFrame, rows_per_language: int = 5000) -> D
                     batch["lang"].iloc[rows].reset_index(drop=True)
                 ):
                     sums[lang] = sums.get(lang, 0) + profiles[own.index].sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"lang": list(sums), "part": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "part": [v.tolist() for v in sums.values()]})
 
     parts = chosen.select("text", "lang").mapInPandas(bundle, "lang string, part array<double>")
     return (

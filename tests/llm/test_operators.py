@@ -165,6 +165,16 @@ def test_languages_of_unseen_texts(spark):
     assert [r[0] for r in nothing.collect()] == ["und"]
 
 
+def test_copies_neither_hide_nor_outweigh_a_language(spark):
+    texts = ["the of and that", "with this from", "der und das nicht", "eine sich auch"]
+    once = documents(spark, texts, ["en", "en", "de", "de"]).select("text", "lang")
+    copied = once.join(spark.range(400), (F.col("id") == 0) | (F.col("text") != texts[1]))
+    expected, found = (
+        {r["lang"]: r["prototype"] for r in language_id.language_prototypes(rows, 5).collect()} for rows in (once, copied)
+    )
+    assert found.keys() == {"en", "de"} and all(np.allclose(found[lang], expected[lang]) for lang in found)
+
+
 def vector_rows(spark):
     draw = np.random.default_rng(10)
     rows = draw.standard_normal((150, 16))
