@@ -16,15 +16,16 @@ from ratelens.llm.tables import keep, read
 
 
 def identify_language(_spark: SparkSession, docs: DataFrame, _sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter.
+    """Name the language of documents that have no label, and drop those in no language.
 
-    Prototypes are learned from the documents' own labels; without labels all documents stay.
+    Null texts and texts without a letter are in no language. Prototypes are learned from the
+    documents' own labels; if there are none, ``lang`` stays null.
     """
     prototypes = keep(language_id.language_prototypes(docs), "language-prototypes")
     if prototypes.isEmpty():
-        return docs
-    found = language_id.identify_languages(docs, prototypes)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, prototypes).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_repeated_lines(_spark: SparkSession, docs: DataFrame, _sf_dir: str) -> DataFrame:
