@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ratelens.llm import (
     html_text,
@@ -20,7 +21,8 @@ from ratelens.llm import (
     vector_dedup,
     vector_search,
 )
-from ratelens.llm.tables import read
+from ratelens.llm.tables import keep, read
+from ratelens.sources.storage import new_output_dir
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,9 +92,16 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shard of every document, with at most 64 MB of text in each."""
-    docs = read(spark, base_dir, "documents").select("doc_id", "text")
-    return sharding.shard_documents(docs, 64 * 2**20).drop("text_hash")
+    """Write all documents to shards of at most 64 MB of text; what each shard then holds."""
+    docs = read(spark, base_dir, "documents")
+    path = new_output_dir(spark, "shards")
+    sharding.write_shards(docs, 64 * 2**20, path)
+    columns = StructType([*docs.schema.fields, StructField("shard", StringType())])
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    written = spark.read.schema(columns).parquet(path).select("doc_id", n_bytes, F.expr("substring(shard, 2) shard"))
+    written = keep(written, "shard-contents")
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return written.join(F.broadcast(sizes), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

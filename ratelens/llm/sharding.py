@@ -21,20 +21,8 @@ def _hash() -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", F.xxhash64("text")), 64 - DEEPEST)
 
 
-def shard_documents(docs: DataFrame, byte_limit: int) -> DataFrame:
-    """Per document: ``doc_id, text_hash, n_bytes, shard, shard_bytes``.
-
-    ``shard`` spells the hash bits that its documents share; the single shard of a small
-    table has the empty name. A shard exceeds ``byte_limit`` only if it holds one document, or
-    repeated rows, which cannot be told apart. A null text has no bytes.
-    """
-    rows = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        _hash().alias("hash"),
-    )
-    rows = keep(rows, "document-sizes")
+def _directory(rows: DataFrame, byte_limit: int) -> tuple[DataFrame, list[int]]:
+    """The shard of each leaf, and the depths that leaves have, from ``hash, n_bytes``."""
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     shallow, deep = 0, min(DEEPEST, 6 + math.ceil(math.log2(max(1.0, total / byte_limit))))
     waiting, places, depths = rows.select("hash", "n_bytes"), None, []
@@ -70,20 +58,45 @@ def shard_documents(docs: DataFrame, byte_limit: int) -> DataFrame:
             break
         waiting = waiting.withColumn("leaf", leaf).join(full, "leaf", "left_semi").drop("leaf")
         shallow, deep = deep + 1, min(DEEPEST, deep + 8)
+    return places, depths
+
+
+def _placed(rows: DataFrame, places: DataFrame, depths: list[int]) -> DataFrame:
+    """``rows``, which have a ``hash``, with the ``shard`` and ``shard_bytes`` of the directory."""
     name = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
     return (
         rows.withColumn("leaf_depth", F.explode(F.lit(depths)))
         .withColumn("leaf", F.expr(f"shiftright(hash, {DEEPEST} - leaf_depth)"))
         .join(places, ["leaf_depth", "leaf"])
-        .select("doc_id", "text_hash", "n_bytes", name.alias("shard"), "shard_bytes")
+        .withColumn("shard", name)
     )
 
 
-def write_shards(docs: DataFrame, byte_limit: int, path: str) -> None:
-    """Write ``docs`` to a new folder ``path`` with a sub-folder ``shard=<bits>`` for each shard."""
-    shards = shard_documents(docs, byte_limit).select(
-        F.col("doc_id").alias("shard_doc"), F.col("text_hash").alias("shard_text"), "shard"
+def shard_documents(docs: DataFrame, byte_limit: int) -> DataFrame:
+    """Per document: ``doc_id, text_hash, n_bytes, shard, shard_bytes``.
+
+    ``shard`` spells the hash bits that its documents share; the single shard of a small
+    table has the empty name. A shard exceeds ``byte_limit`` only if it holds one document, or
+    repeated rows, which cannot be told apart. A null text has no bytes.
+    """
+    rows = docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        _hash().alias("hash"),
     )
-    same = F.col("doc_id").eqNullSafe(F.col("shard_doc")) & (F.xxhash64("text") == F.col("shard_text"))
-    placed = docs.join(shards.distinct(), same).drop("shard_doc", "shard_text")
-    placed.withColumn("shard", F.concat(F.lit("b"), "shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+    rows = keep(rows, "document-sizes")
+    placed = _placed(rows, *_directory(rows, byte_limit))
+    return placed.select("doc_id", "text_hash", "n_bytes", "shard", "shard_bytes")
+
+
+def write_shards(docs: DataFrame, byte_limit: int, path: str) -> None:
+    """Write ``docs`` to a new folder ``path`` with a sub-folder ``shard=b<bits>`` for each shard.
+
+    The directory, a few dozen short rows per shard, travels to every task, so texts move once.
+    """
+    sizes = docs.select(_hash().alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    places, depths = _directory(keep(sizes, "document-sizes"), byte_limit)
+    rows = docs.select(F.struct("*").alias("row"), _hash().alias("hash"))
+    placed = _placed(rows, F.broadcast(places), depths).select("row.*", F.concat(F.lit("b"), "shard").alias("shard"))
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)

@@ -17,6 +17,7 @@ from ratelens.llm import (
     line_dedup,
     mixing,
     packing,
+    queries,
     repeated_passages,
     sharding,
     vector_dedup,
@@ -238,6 +239,14 @@ def test_shards_hold_every_document_within_the_limit(spark, scratch):
     assert spark.read.parquet(f"{scratch}/shards").count() == docs.count()
 
 
+def test_sharding_job_writes_every_document(spark, odd_dir, monkeypatch, scratch):
+    monkeypatch.setattr(queries, "new_output_dir", lambda _spark, name: f"{scratch}/{name}", raising=False)
+    rows = queries.document_shards(spark, odd_dir).collect()
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert len(rows) == written.count() == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
+    assert sum(r["n_bytes"] for r in rows) == written.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_article_text_without_the_rest_of_the_page():
     page = """<html><body class="has-sidebar"><nav><a href=/>Home</a></nav><div class="cookie-notice">We use it</div>
     <article><h1>A &amp; B</h1><p>One,  two
