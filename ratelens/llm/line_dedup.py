@@ -1,9 +1,8 @@
 """Removing lines that many documents share (boilerplate, licence lines, repeated menus).
 
-Lines are reduced to 128-bit hashes, range-partitioned by hash with document and position as
-secondary order, so equal lines lie next to each other and a line found in a third of all
-documents still spreads over many partitions. One pass over the sorted runs yields each
-line's document count and keeper; what comes back per document is a sparse bitmap of line
+Lines are reduced to 128-bit hashes. Aggregates, summed within each partition first, yield each
+line's document count and keeper, so a line found in a third of all documents costs little;
+what comes back per document is a sparse bitmap of line
 positions, never text. Everything runs in DataFrame functions.
 """
 
