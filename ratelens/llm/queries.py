@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratelens.llm import (
+    collocations,
     html_text,
     jaccard_join,
     language_id,
@@ -114,3 +115,8 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def collocations_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read(spark, base_dir, "documents"))
