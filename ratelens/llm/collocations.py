@@ -28,7 +28,8 @@ from ratelens.llm.tables import keep
 
 LONGEST = 4  # words
 FILTER_BITS = 1 << 24
-WORDS_AT_ONCE = 2_000_000  # words that a task counts together, about
+WORDS_AT_ONCE = 1_000_000  # words that a task counts together, about
+ROWS_AT_ONCE = 20_000  # counts that leave a task together, at most
 SLICE = 1 << 20  # bytes of text that are split into words at once, about
 
 BREAK = b"\xff"  # between pieces; no byte of UTF-8 text
@@ -107,9 +108,10 @@ def _count_numbered(
                 key = np.unique(key, return_inverse=True)[1]
             key = key * len(words) + ids[first + k]
         _, where, counts = np.unique(key, return_index=True, return_counts=True)
-        if len(where):
-            parts = [words.take(pa.array(ids[first[where] + k])) for k in range(length)]
-            yield counted(pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())), counts)
+        for row in range(0, len(where), ROWS_AT_ONCE):
+            rows = slice(row, row + ROWS_AT_ONCE)
+            parts = [words.take(pa.array(ids[first[where[rows]] + k])) for k in range(length)]
+            yield counted(pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())), counts[rows])
 
 
 def count_texts(

@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# A quoted value ends at a quote that something may follow; otherwise the quote was never closed.
+_AFTER_VALUE = r"(?=[\s/>]|[a-z-]+=|\Z)"
+_QUOTED = rf"\"[^\"]*+\"{_AFTER_VALUE}|'[^']*+'{_AFTER_VALUE}"
 # One piece of markup: a comment, an element whose content is no markup, a declaration or a tag.
+# A tag with an unclosed quote ends at its first ">", and one without a ">" at the next tag.
 MARKUP = re.compile(
     r"<!--(?:.*?-->|.*\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe)\b[^>]*>(?:.*?</(?P=raw)\s*>|.*\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe)\b[^>]*+(?:>(?:.*?</(?P=raw)\s*>|.*\Z)|\Z)"
+    r"|<[!?][^>]*+>?"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^<>\"']|{_QUOTED})*+(?:(?=>)|[^<>]*+))>?",
     re.IGNORECASE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(
-    r"(class|id|role|style|hidden|aria-hidden)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?",
-    re.IGNORECASE,
+    rf"([^\s\"'<>/=]++)(?:\s*=\s*+({_QUOTED}|[^\s\"'<>]++))?", re.IGNORECASE | re.DOTALL
 )
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,7 +50,7 @@ SIBLINGS = {
 P_HOLDERS = frozenset({"td", "th", "button", "caption", "object"})
 
 BOILERPLATE_TAGS = frozenset(
-    "head nav header footer aside form button select dialog menu svg canvas audio video object"
+    "head nav header footer aside button select dialog menu svg canvas audio video object"
     " applet fieldset".split()
 )
 BOILERPLATE_ROLES = frozenset(
@@ -61,35 +64,53 @@ BOILERPLATE_NAMES = frozenset(
     " newsletter subscribe subscription signup login share sharing social related recommended"
     " widget toolbar pager pagination copyright skip".split()
 )
+# Words that say nothing about what a part holds.
+PLACE_NAMES = frozenset(
+    "area bar block bottom box col column container content count inner item items left link links list"
+    " main outer page panel post posts right row section site slot text title top unit wrap wrapper".split()
+)
 HEADER_NAMES = frozenset({"header", "masthead"})
 # A header named after one of these holds the title of an article, not that of the site.
 ARTICLE_NAMES = frozenset("article chapter content entry post section story".split())
 LAYOUT_WORDS = frozenset({"has", "with", "no", "without", "is"})  # "with-sidebar" is no sidebar
 ARTICLES = frozenset({"article", "main"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+PROSE = 80  # characters of a block that is no label or button
 HOLDS_PAGE = ARTICLES | {"html", "body"}
 
 
+def _names_boilerplate(label: str, of_article: bool, is_anchor: bool) -> bool:
+    """Whether a class name or id stands for a part of the page that is not the article.
+
+    The last word that says what a part is decides: ``cookie-notice`` is one, ``related-work`` is not.
+    Ids of sections in an article are anchors made from titles, so all their words must agree.
+    """
+    words = [word for word in re.split(r"[-_]+|\d+", label) if word]
+    if not words or words[0] in LAYOUT_WORDS:
+        return False
+    of_article = of_article or not ARTICLE_NAMES.isdisjoint(words)
+    names = BOILERPLATE_NAMES - HEADER_NAMES if of_article else BOILERPLATE_NAMES
+    telling = [word in names for word in words if word not in PLACE_NAMES]
+    return bool(telling) and (all(telling) if is_anchor else telling[-1])
+
+
 def _is_boilerplate(tag: str, attributes: str, inside_article: bool, by_name: bool) -> bool:
     if tag in BOILERPLATE_TAGS:
         return not (tag == "header" and inside_article)
     if tag in HOLDS_PAGE or not attributes:
         return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values).lower()
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
         if name == "role" and value in BOILERPLATE_ROLES:
             return True
-        if by_name and name in ("class", "id"):
-            for label in value.split():
-                words = re.split(r"[-_]+|\d+", label)
-                of_article = inside_article or not ARTICLE_NAMES.isdisjoint(words)
-                names = BOILERPLATE_NAMES - HEADER_NAMES if of_article else BOILERPLATE_NAMES
-                if words[0] not in LAYOUT_WORDS and not names.isdisjoint(words):
-                    return True
+        if by_name and (name == "class" or (name == "id" and tag not in HEADINGS)):
+            is_anchor = name == "id" and inside_article
+            if any(_names_boilerplate(label, inside_article, is_anchor) for label in value.split()):
+                return True
     return False
 
 
@@ -98,6 +119,7 @@ class Page:
 
     def __init__(self, html: str, by_name: bool = True) -> None:
         self.tags, self.parents, self.dropped, self.in_article = ["html"], [0], [False], [False]
+        self.holders, self.forms = [0], [0]  # nearest element that is not inline; nearest form, or 0
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._by_name = by_name
         self._stack, self._open = [0], {"html": 1}
@@ -112,6 +134,17 @@ class Page:
                 self._tag(tag.lower(), match["end"], match["attributes"])
         self._text(html[place:])
         self._end_block()
+        self._drop_forms()
+
+    def _drop_forms(self) -> None:
+        """Drop the text of forms, but for a form that holds the page: one with most of its prose."""
+        if any(self.forms[element] for element, _, _ in self.blocks):
+            prose: dict[int, int] = {}
+            for element, text, _ in self.blocks:
+                form = self.forms[element]
+                prose[form] = prose.get(form, 0) + (len(text) if len(text) >= PROSE else 0)
+            kept = {form for form, chars in prose.items() if not form or 2 * chars > sum(prose.values())}
+            self.blocks = [block for block in self.blocks if self.forms[block[0]] in kept]
 
     def _text(self, raw: str) -> None:
         top = self._stack[-1]
@@ -159,7 +192,7 @@ class Page:
                 self._pop(*SIBLINGS[tag])
             if tag not in VOID and not attributes.endswith("/"):
                 self._push(tag, attributes)
-        self._element = next(e for e in reversed(self._stack) if self.tags[e] not in INLINE)
+        self._element = self.holders[self._stack[-1]]
 
     def _push(self, tag: str, attributes: str) -> None:
         parent = self._stack[-1]
@@ -170,7 +203,10 @@ class Page:
         self.dropped.append(
             self.dropped[parent] or _is_boilerplate(tag, attributes, inside, self._by_name)
         )
-        self._stack.append(len(self.tags) - 1)
+        element = len(self.tags) - 1
+        self.holders.append(self.holders[parent] if tag in INLINE else element)
+        self.forms.append(element if tag == "form" else self.forms[parent])
+        self._stack.append(element)
         self._open[tag] = self._open.get(tag, 0) + 1
 
     def main_text(self) -> str:

@@ -9,7 +9,7 @@ takes the language whose prototype has the largest cosine with its own profile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 DIMENSIONS = 512
 GRAM = 3
 UNKNOWN = "und"
-BATCH_CHARS = 4_000_000  # texts are profiled in groups of about this size
-ROWS_PER_BLOCK = 256
+SYMBOLS_AT_ONCE = 250_000  # letters and blanks that are profiled together, about
+GRAMS_AT_ONCE = 8192
+CELLS_AT_ONCE = 4_000_000  # counts of texts by n-grams, about
 
 
 def letter_vectors(points: np.ndarray) -> np.ndarray:
@@ -41,7 +42,7 @@ class Profiler:
 
     def _symbols(self, text: str) -> np.ndarray:
         """Symbols of the text: letters as they are, all else as a single blank (0)."""
-        points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
+        points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
         symbols = self._symbol[points]
         if (symbols < 0).any():
             new = np.unique(points[symbols < 0])
@@ -51,17 +52,52 @@ class Profiler:
                 self._symbol[new[letter]] = len(self._vectors) + np.arange(letter.sum())
                 self._vectors = np.concatenate([self._vectors, letter_vectors(new[letter])])
             symbols = self._symbol[points]
-        blank = symbols == 0
-        return symbols[~(blank & np.concatenate([[False], blank[:-1]]))]
+        return symbols
+
+    def _stretches(self, text: str) -> Iterator[np.ndarray]:
+        """The text's symbols between two blanks, in stretches that share GRAM - 1 symbols."""
+        before = np.zeros(1, dtype=np.int32)
+        for start in range(0, len(text) + 1, SYMBOLS_AT_ONCE):
+            symbols = [before, self._symbols(text[start : start + SYMBOLS_AT_ONCE])]
+            if start + SYMBOLS_AT_ONCE > len(text):
+                symbols.append(np.zeros(1, dtype=np.int32))
+            joined = np.concatenate(symbols)
+            blank = joined == 0
+            joined = joined[~(blank & np.concatenate([[False], blank[:-1]]))]
+            yield joined
+            before = joined[1 - GRAM :]
+
+    def profiles(self, texts: Iterable[str | None]) -> np.ndarray:
+        """One profile per text, at unit length; texts without letters get zeros.
+
+        Memory does not grow with the length of a text, only with the number of texts.
+        """
+        rows, stretches, held, sums = [], [], 0, []
+        for row, text in enumerate(texts):
+            sums.append(np.zeros(DIMENSIONS, dtype=np.float32))
+            for symbols in self._stretches(text or ""):
+                rows.append(row)
+                stretches.append(symbols)
+                held += len(symbols)
+                if held >= SYMBOLS_AT_ONCE:
+                    self._bundle(rows, stretches, sums)
+                    rows, stretches, held = [], [], 0
+        if rows:
+            self._bundle(rows, stretches, sums)
+        result = np.array(sums, dtype=np.float32).reshape(-1, DIMENSIONS)
+        norms = np.linalg.norm(result, axis=1, keepdims=True)
+        return np.divide(result, norms, out=np.zeros_like(result), where=norms > 0)
 
-    def profiles(self, texts: list[str]) -> np.ndarray:
-        """One profile per text, at unit length; texts without letters get zeros."""
-        parts = [self._symbols(" " * GRAM + text.lower() + " " * GRAM) for text in texts]
-        joined = np.concatenate(parts).astype(np.int64)
+    def _bundle(self, rows: list[int], stretches: list[np.ndarray], sums: list[np.ndarray]) -> None:
+        """Add the vectors of each stretch's n-grams to the sum of its row."""
+        joined = np.concatenate(stretches).astype(np.int64)
         base = len(self._vectors)
-        grams = sum(joined[i : len(joined) - GRAM + 1 + i] * base**i for i in range(GRAM))
-        # A gram that spans two texts would start in the last GRAM - 1 symbols of the first.
-        ends = np.cumsum([len(p) for p in parts])
+        lengths = np.array([len(s) for s in stretches])
+        # An n-gram that spans two stretches would start in the last symbols of the first.
+        owner = np.repeat(np.arange(len(stretches)), lengths)
+        inside = np.arange(len(joined)) + GRAM <= np.cumsum(lengths)[owner]
+        start, owner = np.flatnonzero(inside), owner[inside]
+        grams = sum(joined[start + i] * base**i for i in range(GRAM))
         if base**GRAM <= 1 << 22:
             seen = np.flatnonzero(np.bincount(grams, minlength=base**GRAM))
             place = np.zeros(base**GRAM, dtype=np.int64)
@@ -69,31 +105,22 @@ class Profiler:
             grams = place[grams]
         else:
             seen, grams = np.unique(grams, return_inverse=True)
+        if not len(seen):
+            return
         bound = np.ones((len(seen), DIMENSIONS), dtype=np.int8)
         for i in range(GRAM):
             bound *= np.roll(self._vectors, i, axis=1)[seen // base**i % base]
-        bound = bound.astype(np.float32)
-        result = np.empty((len(texts), DIMENSIONS), dtype=np.float32)
-        start = 0
-        for first in range(0, len(texts), ROWS_PER_BLOCK):
-            block = ends[first : first + ROWS_PER_BLOCK]
-            counts = np.zeros((len(block), len(seen)), dtype=np.float32)
-            for row, end in enumerate(block):
-                if end - start > 2:  # more than the blanks around a text without letters
-                    own = grams[start : end - GRAM + 1]
-                    counts[row] = np.bincount(own, minlength=len(seen))
-                start = end
-            result[first : first + len(block)] = counts @ bound
-        norms = np.linalg.norm(result, axis=1, keepdims=True)
-        return np.divide(result, norms, out=np.zeros_like(result), where=norms > 0)
-
-
-def text_groups(texts: pd.Series) -> Iterator[slice]:
-    """Slices of the texts that hold about BATCH_CHARS characters each, or one long text."""
-    sizes = texts.str.len().fillna(0).to_numpy()
-    group = np.cumsum(sizes) // BATCH_CHARS
-    edges = np.flatnonzero(np.diff(group)) + 1
-    yield from (slice(a, b) for a, b in zip([0, *edges], [*edges, len(texts)], strict=True))
+        together = max(1, CELLS_AT_ONCE // len(seen))
+        edges = np.searchsorted(owner, np.arange(0, len(stretches) + together, together))
+        for first, (a, b) in zip(range(0, len(stretches), together), zip(edges, edges[1:], strict=False), strict=False):
+            count = min(together, len(stretches) - first)
+            cells = (owner[a:b] - first) * len(seen) + grams[a:b]
+            counts = np.bincount(cells, minlength=count * len(seen)).reshape(count, len(seen))
+            for g in range(0, len(seen), GRAMS_AT_ONCE):
+                part = slice(g, g + GRAMS_AT_ONCE)
+                products = counts[:, part].astype(np.float32) @ bound[part].astype(np.float32)
+                for row, product in zip(rows[first : first + count], products, strict=True):
+                    sums[row] += product
 
 
 def language_prototypes(labelled: DataFrame, rows_per_language: int = 5000) -> DataFrame:
@@ -115,12 +142,9 @@ def language_prototypes(labelled: DataFrame, rows_per_language: int = 5000) -> D
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiler, sums = Profiler(), {}
         for batch in batches:
-            for rows in text_groups(batch["text"]):
-                profiles = profiler.profiles(batch["text"].iloc[rows].tolist())
-                for lang, own in batch["lang"].iloc[rows].reset_index(drop=True).groupby(
-                    batch["lang"].iloc[rows].reset_index(drop=True)
-                ):
-                    sums[lang] = sums.get(lang, 0) + profiles[own.index].sum(axis=0, dtype=np.float64)
+            profiles = profiler.profiles(batch["text"])
+            for lang, own in batch.reset_index(drop=True).groupby("lang"):
+                sums[lang] = sums.get(lang, 0) + profiles[own.index].sum(axis=0, dtype=np.float64)
         if sums:
             yield pd.DataFrame({"lang": list(sums), "part": [v.tolist() for v in sums.values()]})
 
@@ -155,13 +179,12 @@ def identify_languages(docs: DataFrame, prototypes: DataFrame) -> DataFrame:
         for texts in batches:
             best = np.full(len(texts), len(names) - 1)
             score = np.zeros(len(texts))
-            for rows in text_groups(texts):
-                profiles = profiler.profiles(texts.iloc[rows].fillna("").tolist())
-                if len(weights):
-                    cosines = profiles @ weights.T
-                    lettered = profiles.any(axis=1)
-                    best[rows] = np.where(lettered, cosines.argmax(axis=1), len(names) - 1)
-                    score[rows] = np.where(lettered, cosines.max(axis=1).clip(0, 1), 0)
+            if len(weights):
+                profiles = profiler.profiles(texts)
+                cosines = profiles @ weights.T
+                lettered = profiles.any(axis=1)
+                best = np.where(lettered, cosines.argmax(axis=1), len(names) - 1)
+                score = np.where(lettered, cosines.max(axis=1).clip(0, 1), 0)
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]

@@ -11,6 +11,7 @@ large as any set that could take its place. Best fit places the rest, longest fi
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 import struct
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.tables import keep
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 50_000
+BYTES_AT_ONCE = 4 << 20  # of token ids that leave a task together, about
 RANKED_TOGETHER = 50_000  # pieces of one length that a task ranks at once, about
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -76,6 +78,12 @@ class WordTokenizer(dict):
         return as_bytes(self._encoding.encode_ordinary(first)) + b"".join(map(self.__getitem__, rest))
 
 
+@functools.lru_cache(maxsize=1)
+def tokenizer_of(vocabulary: str) -> WordTokenizer:
+    """The vocabulary's tokenizer, made once per worker process."""
+    return WordTokenizer(vocabulary)
+
+
 def as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -89,11 +97,12 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0)
     values. A null text counts as empty. Repeated rows are packed like any others.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
+    columns = ["doc_id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = tokenizer_of(vocabulary)
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = tokenizer.encode(text or "") + end
                 total = len(ids) // 4
@@ -102,7 +111,11 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0)
                     (doc_id, piece, a, b - a, ids[4 * a : 4 * b])
                     for piece, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
                 ]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                held += len(ids)
+                if held >= BYTES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
     # Ids travel as text, so that a null among them does not turn the others into floats.
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
