@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.llm.tables import keep
@@ -21,27 +21,26 @@ def uniform(seed: int, *columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(2**53))
 
 
-def poisson_steps(rate: Column) -> Column:
-    """The Poisson distribution function at 0, 1, 2, ... until what is left is negligible.
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """The Poisson distribution of each rate above 0: ``rate_source, first, steps``.
 
-    Probabilities are built as logarithms, so large rates do not underflow.
+    ``steps`` holds the distribution function at ``first``, ``first + 1``, ... as far as draws can
+    tell it from 0 and 1, so a list grows with the root of its rate. Probabilities are summed
+    as logarithms, so large rates do not underflow.
     """
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct(
-        (-rate).alias("log_p"), F.exp(-rate).alias("total"), F.array(F.exp(-rate)).alias("steps")
+    last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 20).cast("long")
+    by_count = Window.partitionBy("rate_source").orderBy("k")
+    log_step = F.when(F.col("k") == 0, -F.col("rate")).otherwise(F.log("rate") - F.log(F.col("k").cast("double")))
+    return (
+        rates.where("rate > 0")
+        .select("rate_source", "rate", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("k"))
+        .withColumn("log_p", F.sum(log_step).over(by_count))
+        .withColumn("total", F.sum(F.exp("log_p")).over(by_count))
+        .where(F.col("total") >= 2.0**-54)
+        .groupBy("rate_source")
+        .agg(F.min("k").alias("first"), F.array_sort(F.collect_list("total")).alias("steps"))
     )
 
-    def step(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        total = state["total"] + F.exp(log_p)
-        return F.struct(
-            log_p.alias("log_p"),
-            total.alias("total"),
-            F.concat(state["steps"], F.array(total)).alias("steps"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda s: s["steps"])
-
 
 def repetition_rates(
     docs: DataFrame, weights: Mapping[str | None, float] | None = None, temperature: float = 0.5
@@ -91,24 +90,22 @@ def mix_sources(
     """
     # The written table's size lets Spark decide whether to broadcast it.
     rates = keep(
-        repetition_rates(docs, weights, temperature).select(
-            F.col("source").alias("rate_source"),
-            F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).alias("steps"),
+        poisson_steps(
+            repetition_rates(docs, weights, temperature).select(F.col("source").alias("rate_source"), "rate")
         ),
         "repetition-rates",
     )
     columns = [c for c in docs.columns if c != "copy"]
     row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
     drawn = uniform(seed, F.col("row.doc_id"), F.xxhash64("row.text"))
-    times = F.size(F.filter("steps", lambda total: total <= F.col("draw")))
+    times = F.col("first") + F.size(F.filter("steps", lambda total: total <= F.col("draw")))
     copies = (
         docs.select(row)
         .join(rates, F.col("row.source").eqNullSafe(F.col("rate_source")))
-        .where(F.col("steps").isNotNull())
-        .select("row", "steps", drawn.alias("draw"))
+        .select("row", "first", "steps", drawn.alias("draw"))
         .select("row", times.alias("times"))
         .where(F.col("times") > 0)
-        .select("row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
+        .select("row", F.explode(F.sequence(F.lit(0), F.col("times").cast("int") - 1)).alias("copy"))
     )
     place = F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy", F.xxhash64("row.text"))
     return (
