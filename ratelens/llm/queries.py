@@ -102,7 +102,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     written = spark.read.schema(columns).parquet(path).select("doc_id", n_bytes, F.expr("substring(shard, 2) shard"))
     written = keep(written, "shard-contents")
     sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
-    return written.join(F.broadcast(sizes), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
+    return written.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

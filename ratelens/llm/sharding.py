@@ -93,10 +93,12 @@ def shard_documents(docs: DataFrame, byte_limit: int) -> DataFrame:
 def write_shards(docs: DataFrame, byte_limit: int, path: str) -> None:
     """Write ``docs`` to a new folder ``path`` with a sub-folder ``shard=b<bits>`` for each shard.
 
-    The directory, a few dozen short rows per shard, travels to every task, so texts move once.
+    There are as many tasks as shards. An input column named ``shard`` is left out.
     """
+    docs = docs.drop("shard")
     sizes = docs.select(_hash().alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     places, depths = _directory(keep(sizes, "document-sizes"), byte_limit)
+    shards = max(1, places.select("depth", "prefix").distinct().count())
     rows = docs.select(F.struct("*").alias("row"), _hash().alias("hash"))
-    placed = _placed(rows, F.broadcast(places), depths).select("row.*", F.concat(F.lit("b"), "shard").alias("shard"))
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    placed = _placed(rows, places, depths).select("row.*", F.concat(F.lit("b"), "shard").alias("shard"))
+    placed.repartition(shards, "shard").write.partitionBy("shard").parquet(path)
