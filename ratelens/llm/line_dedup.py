@@ -62,11 +62,9 @@ def repeated_line_bitmaps(docs: DataFrame, min_docs: int = 5, min_chars: int = 4
         )
     )
     lines = keep(hashed, "line-hashes")
-    order = ["h1", "h2", "doc_id", "pos"]
-    index = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     # Counts are summed within each partition first, so a very common line costs little.
     repeated = (
-        index.groupBy("h1", "h2", "doc_id")
+        lines.groupBy("h1", "h2", "doc_id")
         .agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2")
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
