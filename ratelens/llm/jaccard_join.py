@@ -270,9 +270,10 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
 
     groups, leaders = None, 1
     while True:
-        ranked = members.withColumn("place", F.row_number().over(bucket.orderBy("set_key")))
-        first = ranked.where(F.col("place") <= leaders).alias("x")
-        pairs = first.join(ranked.alias("y"), "signature").where(
+        # The limit applies before rows meet in their buckets, so a large bucket sends few.
+        place = F.row_number().over(bucket.orderBy("set_key"))
+        first = keep(members.withColumn("place", place).where(F.col("place") <= leaders).drop("place"), "bucket-leaders")
+        pairs = first.alias("x").join(members.alias("y"), "signature").where(
             f"x.set_key < y.set_key and x.group != y.group and {close}"
         )
         pairs = pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
@@ -280,8 +281,8 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
         # What earlier comparisons joined is carried on as one link per set, to its group.
         groups = keep(connected_components(found if groups is None else found.union(groups)), "set-groups")
         rest = keep(
-            ranked.where(F.col("place") > leaders)
-            .drop("place", "group")
+            members.join(first.select("signature", "set_key"), ["signature", "set_key"], "left_anti")
+            .drop("group")
             .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
             .withColumn("group", F.coalesce("component", "set_key"))
             .drop("component"),

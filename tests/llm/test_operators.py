@@ -269,3 +269,42 @@ def test_headings_and_short_text_beside_the_longest_part_stay():
         assert html_text.main_text(page) == f"Title\n{text[0].strip()}"
     assert html_text.main_text(f"<main><h1>Title</h1><article>{long}</article></main>") == f"Title\n{text[0].strip()}"
     assert html_text.main_text(f"<body><div>Buy</div><article>{long}</article></body>") == text[0].strip()
+
+
+def test_large_rates_repeat_a_document_as_often_as_the_mean_says(spark):
+    rates = spark.createDataFrame([("a", 1e6), ("b", 0.5), ("c", 0.0)], "rate_source string, rate double")
+    rows = {r["rate_source"]: r for r in mixing.poisson_steps(rates).collect()}
+    middle = rows["a"]["first"] + sum(total <= 0.5 for total in rows["a"]["steps"])
+    assert rows.keys() == {"a", "b"} and abs(middle - 1e6) < 2 and len(rows["a"]["steps"]) < 30000
+    assert rows["b"]["first"] == 0 and np.allclose(rows["b"]["steps"][:2], [np.exp(-0.5), 1.5 * np.exp(-0.5)])
+
+
+def test_shards_replace_a_column_of_their_name(spark, scratch):
+    docs = documents(spark, invented(15, 50)).withColumn("shard", F.lit("old"))
+    sharding.write_shards(docs, 2000, f"{scratch}/shards")
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert written.count() == 50 and not written.where("shard = 'old'").count()
+    assert written.select("shard").distinct().count() > 1
+
+
+def test_repeated_lines_match_a_plain_count(spark):
+    draw = random.Random(17)
+    lines = [f"  Line number {i} of those That may repeat, or not \t"[: draw.choice([30, 60])] for i in range(40)]
+    texts = ["\n".join(draw.choices([*lines, "", "short", lines[0].upper()], k=draw.randint(0, 9))) for _ in range(60)]
+    texts = [*ODD, *texts]
+    ids = [-1 if i == 3 else i for i in range(len(texts))]  # a null id ranks below all others
+
+    def key(line):
+        return line.strip(" \t\n\v\f\r").lower()
+
+    holders = {}
+    for i, text in zip(ids, texts, strict=True):
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    expected = []
+    for i, text in zip(ids, texts, strict=True):
+        own = (text or "").split("\n")
+        kept = [x for x in own if len(key(x)) < 40 or len(holders[key(x)]) < 5 or i == max(holders[key(x)])]
+        expected.append((len(own), len(own) - len(kept), "\n".join(kept)))
+    found = line_dedup.drop_repeated_lines(documents(spark, texts)).select("n_lines", "n_dropped", "text").collect()
+    assert sorted(map(tuple, found)) == sorted(expected) and sum(n for _, n, _ in expected) > 20
