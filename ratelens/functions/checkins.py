@@ -53,18 +53,13 @@ def _visit_part(piece: Column, i: int) -> Column:
     return F.regexp_extract(strip_ws(piece), VISIT_PATTERN, i).try_cast("int")
 
 
-def visit_local_time(piece: Column) -> Column:
+def visit_time(piece: Column) -> Column:
     """Wall-clock visit time (timestamp without zone) of a well-formed piece, else null."""
     p = strip_ws(piece)
     parts = [_visit_part(piece, i) for i in range(1, 7)]
     return F.when(F.regexp_like(p, F.lit(VISIT_PATTERN)), F.try_make_timestamp_ntz(*parts))
 
 
-def visit_time(piece: Column) -> Column:
-    """Visit time as a timestamp: the wall-clock time read in the session time zone."""
-    return visit_local_time(piece).cast("timestamp")
-
-
 def visit_clock_hour(piece: Column) -> Column:
     """Hour of day (0-23) of a well-formed piece, taken from its text, else null."""
-    return F.when(visit_local_time(piece).isNotNull(), _visit_part(piece, 4))
+    return F.when(visit_time(piece).isNotNull(), _visit_part(piece, 4))

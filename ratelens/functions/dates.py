@@ -26,3 +26,9 @@ def month_text(date: Column) -> Column:
     """``yyyy-MM`` from the first seven characters when they have that form, else null."""
     head = F.substring(date, 1, 7)
     return F.when(F.regexp_like(head, F.lit(r"^\d{4}-\d{2}$")), head)
+
+
+def calendar_day(text: Column) -> Column:
+    """The day in the first ten characters when they are a valid ``yyyy-MM-dd``, else null."""
+    head = F.substring(text, 1, 10)
+    return F.when(F.regexp_like(head, F.lit(r"^\d{4}-\d{2}-\d{2}$")), head.try_cast("date"))

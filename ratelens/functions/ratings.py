@@ -32,7 +32,7 @@ def half_up_ratio(numerator: Column, denominator: Column, unit: int, places: int
     scale = 10**places
     num = numerator.cast("long")
     den = denominator.cast("long") * unit
-    steps = F.floor((F.abs(num) * (2 * scale) + den) / (den * 2)) * F.signum(num)
+    steps = F.call_function("div", F.abs(num) * (2 * scale) + den, F.nullif(den * 2, F.lit(0))) * F.signum(num)
     return F.when(denominator > 0, (steps / scale).cast("double")).otherwise(F.lit(0.0))
 
 

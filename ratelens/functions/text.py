@@ -13,9 +13,3 @@ def strip_ws(col: Column | str) -> Column:
     """Trim white space of every kind from both ends (``trim`` only removes spaces)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, _EDGE_SPACE, "")
-
-
-def is_blank(col: Column | str) -> Column:
-    """True for null, empty or all-white-space text."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | (strip_ws(c) == "")

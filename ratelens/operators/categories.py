@@ -77,13 +77,13 @@ def top_category_per_city(ratings: DataFrame) -> DataFrame:
     )
 
 
-def all_cities_top_category(ratings: DataFrame) -> DataFrame:
-    """Every city of the ratings with its best categories (left join of the distinct cities
-    to the winners). Each city has at least one winner, so this equals
-    :func:`top_category_per_city`; it is the form to use when ``ratings`` has been filtered
-    (for example by a review floor) and some cities may have lost all their rows."""
-    cities = ratings.select("city").distinct()
-    return cities.join(top_category_per_city(ratings), "city", "left")
+def all_cities_top_category(businesses: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every city that businesses name, with its rows of :func:`top_category_per_city`.
+
+    A null city is ``Unknown``. Cities without a rated category have one row of nulls.
+    """
+    cities = businesses.select(F.coalesce("city", F.lit("Unknown")).alias("city")).distinct()
+    return cities.join(winners, "city", "left")
 
 
 def random_city_winners(winners: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:

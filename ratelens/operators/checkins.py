@@ -65,8 +65,7 @@ def visit_pieces(checkins: DataFrame) -> DataFrame:
 def checkin_events(checkins: DataFrame) -> DataFrame:
     """One typed row per well-formed visit: business_id, visit_time and hour (0-23).
 
-    visit_time is the wall-clock time read in the session time zone; hour comes from the
-    text, so it never shifts with the zone.
+    visit_time is the local wall-clock time without a zone, so the session's zone changes neither.
     """
     events = visit_pieces(checkins).select(
         "business_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelens.functions.dates import calendar_day
 from ratelens.operators.common import one_per_key
 
 
@@ -44,7 +45,7 @@ def reference_integrity_report(
         )
 
     user_days = per_user_day.join(people, "user_id", "left")
-    before_join = F.col("day") < F.substring(F.col("yelping_since"), 1, 10)
+    before_join = calendar_day(F.col("day")) < calendar_day(F.col("yelping_since"))
     return (
         check(
             "review_without_business",

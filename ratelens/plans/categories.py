@@ -43,8 +43,9 @@ def top_category_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def all_cities_top_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every city with rated businesses and its best-rated categories."""
-    return c.all_cities_top_category(_ratings(spark, base_dir))
+    """Every city with its best-rated categories; cities without any have a row of nulls."""
+    winners = c.top_category_per_city(_ratings(spark, base_dir))
+    return c.all_cities_top_category(Tables(spark, base_dir).businesses, winners)
 
 
 def random_city_winners(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:

@@ -18,4 +18,4 @@ SELECT 'checkin_without_business',
 UNION ALL
 SELECT 'review_before_join',
        CAST((SELECT count(*) FROM reviews r JOIN u USING (user_id)
-             WHERE substr(r.date, 1, 10) < substr(u.yelping_since, 1, 10)) AS BIGINT)
+             WHERE try_strptime(substr(r.date, 1, 10), '%Y-%m-%d') < try_strptime(substr(u.yelping_since, 1, 10), '%Y-%m-%d')) AS BIGINT)

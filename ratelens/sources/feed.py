@@ -9,8 +9,11 @@ numbers; values of another type than the field's become null.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelens.functions.text import strip_ws
 
@@ -21,15 +24,8 @@ FILE_KIND = {
     "checkin.json": "checkin",
 }
 
-ID_FIELD = {
-    "business.json": "business_id",
-    "review.json": "review_id",
-    "user.json": "user_id",
-    "checkin.json": "business_id",
-}
-
-
-END_MARK = "end of line"
+RECORD_ID = {"business": "business_id", "review": "review_id", "user": "user_id", "checkin": "business_id"}
+ID_FIELD = {file: RECORD_ID[kind] for file, kind in FILE_KIND.items()}
 
 
 def read_json_lines(spark, files: dict[str, str]) -> DataFrame:
@@ -94,11 +90,13 @@ def parse_lines(feed: DataFrame) -> DataFrame:
 
     The trimmed line is parsed as the first of two elements, ``[<line>, "<end mark>"]``. Unless
     both come back, there was text after the line's JSON value (``{"a": 1} {"b": 2}``, or a
-    bracket that closes the list early), which makes the line invalid.
+    bracket that closes the list early), which makes the line invalid. The end mark is drawn
+    anew each time, so no line can hold it.
     """
+    end_mark = uuid.uuid4().hex
     trimmed = strip_ws(F.col("line"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f',"{END_MARK}"]')))
-    single = (F.try_variant_get(wrapped, "$[1]", "string") == END_MARK) & F.try_variant_get(
+    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f',"{end_mark}"]')))
+    single = (F.try_variant_get(wrapped, "$[1]", "string") == end_mark) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     doc = F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -180,6 +178,31 @@ def _typed_columns(kind: str, doc: Column) -> list[Column]:
     raise ValueError(f"unknown record kind {kind!r}")
 
 
+def entity_rows(parsed: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
+    """The stored table's columns, and ``line_id``, of the parsed lines that carry a usable id.
+
+    Fields are read as for the entity's own file, whatever file a line came in. Fields that a
+    line lacks are null. Categories given as a list are stored as JSON text.
+    """
+    doc = F.col("doc")
+    hours = F.when(doc.isNotNull(), _field(doc, "hours", "map<string,string>"))
+    categories = F.coalesce(_string_field(doc, "categories"), F.to_json(_field(doc, "categories", "array<string>")))
+    special = {"hours": hours, "categories": categories}
+
+    def value(field: T.StructField) -> Column:
+        if field.name in special:
+            return special[field.name]
+        if isinstance(field.dataType, T.StringType):
+            return _string_field(doc, field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            return _double_field(doc, field.name)
+        return _whole_field(doc, field.name).try_cast(field.dataType)
+
+    record_id = _string_field(doc, RECORD_ID[kind])
+    columns = [value(field).alias(field.name) for field in schema]
+    return parsed.filter(record_id != "").select("line_id", *columns)
+
+
 def typed_lines(feed: DataFrame, file: str) -> DataFrame:
     """Every line of one input file, parsed once: ``line_id, file, reason`` and the entity's fields.
 
@@ -207,14 +230,14 @@ def ingest(feed: DataFrame, file: str) -> tuple[DataFrame, DataFrame]:
     return split_usable(typed_lines(feed, file))
 
 
-def route_records(feed: DataFrame) -> DataFrame:
-    """Kind of each line from the keys it carries, first rule wins, and whether it is misfiled.
+def record_kind() -> Column:
+    """Kind of a line of :func:`parse_lines` from the keys it carries; the first rule wins.
 
     business_id + name is a business; else review_id a review; else user_id a user; else
     business_id + date a check-in; else other. Unparseable lines are invalid.
     """
     doc = F.col("doc")
-    kind = (
+    return (
         F.when(~F.col("is_object"), "invalid")
         .when(_present(doc, "business_id") & _present(doc, "name"), "business")
         .when(_present(doc, "review_id"), "review")
@@ -222,6 +245,10 @@ def route_records(feed: DataFrame) -> DataFrame:
         .when(_present(doc, "business_id") & _present(doc, "date"), "checkin")
         .otherwise("other")
     )
+
+
+def route_records(feed: DataFrame) -> DataFrame:
+    """Kind of each line, see :func:`record_kind`, and whether it lies in another kind's file."""
     file_kind = F.coalesce(
         *[F.when(F.col("file") == f, F.lit(k)) for f, k in FILE_KIND.items()]
     )
@@ -229,6 +256,6 @@ def route_records(feed: DataFrame) -> DataFrame:
     misfiled = four & (file_kind.isNull() | (F.col("kind") != file_kind))
     return (
         parse_lines(feed)
-        .withColumn("kind", kind)
+        .withColumn("kind", record_kind())
         .select("line_id", "file", "kind", misfiled.alias("misfiled"))
     )

@@ -29,7 +29,9 @@ def _text(c: Column, escapes: dict[str, str] = ESCAPES) -> Column:
     return F.coalesce(text, F.lit(NULL_TOKEN))
 
 
-def _untext(c: Column, escapes: dict[str, str] = ESCAPES) -> Column:
+def unescape(c: Column, escapes: dict[str, str] = ESCAPES) -> Column:
+    """The value that a written field stands for."""
+
     def plain(piece: Column) -> Column:
         for char, escaped in escapes.items():
             piece = F.replace(piece, F.lit(escaped), F.lit(char))
@@ -49,7 +51,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headerless tab-separated text with a fixed schema; what does not parse is null."""
     pieces = F.split(F.col("value"), "\t")
     return spark.read.text(path).select(
-        *[_untext(F.get(pieces, i)).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema)]
+        *[unescape(F.get(pieces, i)).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema)]
     )
 
 
@@ -75,14 +77,14 @@ def read_packed(
     sides = F.split(F.col("value"), "\t")
     return spark.read.text(path).select(
         *[
-            _untext(F.get(F.split(F.get(sides, side), ","), i), PACKED_ESCAPES).try_cast(dtype).alias(name)
+            unescape(F.get(F.split(F.get(sides, side), ","), i), PACKED_ESCAPES).try_cast(dtype).alias(name)
             for side, columns in enumerate((keys, values))
             for i, (name, dtype) in enumerate(columns)
         ]
     )
 
 
-LABELLED_PATTERN = r"^([^\t]*)\tCategories: (.*) \| Sentiment: (-?\d+)$"
+LABELLED_PATTERN = r"(?s)^([^\t]*)\tCategories: (.*) \| Sentiment: (-?\d+)$"
 
 
 def write_labelled(df: DataFrame, path: str) -> None:
@@ -98,15 +100,20 @@ def write_labelled(df: DataFrame, path: str) -> None:
 
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     """Read labelled sentiment lines; a line that does not match gives (unknown, unknown, 0)."""
+    return labelled_fields(spark.read.text(path))
+
+
+def labelled_fields(lines: DataFrame) -> DataFrame:
+    """The fields of labelled sentiment lines, see :func:`read_labelled`."""
     v = F.col("value")
     ok = F.regexp_like(v, F.lit(LABELLED_PATTERN))
 
     def group(i: int) -> Column:
         return F.regexp_extract(v, LABELLED_PATTERN, i)
 
-    return spark.read.text(path).select(
-        F.when(ok, _untext(group(1))).otherwise("unknown").alias("business_id"),
-        F.when(ok, _untext(group(2))).otherwise("unknown").alias("categories"),
+    return lines.select(
+        F.when(ok, unescape(group(1))).otherwise("unknown").alias("business_id"),
+        F.when(ok, unescape(group(2))).otherwise("unknown").alias("categories"),
         F.when(ok, group(3).try_cast("long")).otherwise(F.lit(0).cast("long")).alias("sentiment"),
     )
 

@@ -148,13 +148,9 @@ def test_tenure_trends(spark, golden):
     assert rows(users.length_by_tenure_first_clause(spark, golden)) == rows_of([(1, 12.5, 2), (2, 5.0, 1)])
 
 
-def test_all_cities_top_category_equals_winners(spark, golden):
-    from ratelens.operators import categories as c
-    from ratelens.sources.tables import Tables
-
-    t = Tables(spark, golden)
-    ratings = c.city_category_ratings(t.businesses, t.reviews)
-    assert rows(c.all_cities_top_category(ratings)) == rows(c.top_category_per_city(ratings))
+def test_cities_without_rated_categories_have_a_row(spark, golden):
+    winners = rows(categories.top_category_per_city(spark, golden))
+    assert rows(categories.all_cities_top_category(spark, golden)) == rows_of([*winners, ("Brook", None, None, None)])
 
 
 def test_hours_by_weekday(spark, golden):
