@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratelens.functions.text import strip_ws
+
 MINUTES_PER_DAY = 24 * 60
+DAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 
 
 def _clock_minutes(part: Column) -> Column:
@@ -53,3 +56,26 @@ def hours_bucket(total_hours: Column) -> Column:
         .when(total_hours < 80, "medium_hours")
         .otherwise("high_hours")
     )
+
+
+def weekly_intervals(hours: Column) -> Column:
+    """Opening times as ``array<struct<opens, closes>>`` in minutes since Monday 0:00.
+
+    Keys are English day names in any case. Closing at or before opening is the next day, so
+    an interval may run past the end of the week. Entries that name no day or no time between
+    0:00 and 24:59 are left out.
+    """
+
+    def clock(part: Column) -> Column:
+        hour, minute = (F.get(F.split(part, ":"), i).try_cast("int") for i in range(2))
+        return F.when(hour.between(0, 24) & minute.between(0, 59), hour * 60 + minute)
+
+    def interval(entry: Column) -> Column:
+        day = F.array_position(F.lit(DAYS), F.lower(strip_ws(entry["key"]))) - 1
+        parts = F.split(entry["value"], "-")
+        opens = F.when((day >= 0) & (F.size(parts) == 2), day * MINUTES_PER_DAY + clock(F.get(parts, 0)))
+        length = range_minutes(entry["value"], wrap_overnight=True)
+        length = F.when(clock(F.get(parts, 1)).isNotNull(), length)
+        return F.struct(opens.alias("opens"), (opens + length).alias("closes"))
+
+    return F.filter(F.transform(F.map_entries(hours), interval), lambda i: i["closes"].isNotNull())

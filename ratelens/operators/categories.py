@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.categories import ANY_SEPARATOR, category_pieces
+from ratelens.functions.dates import four_digit_year
 from ratelens.functions.ratings import star_level
 from ratelens.operators.common import one_per_key, rated, salted_join, seeded_unit
 from ratelens.operators.markets import checkin_totals
+from ratelens.sources.storage import new_output_dir, save_parquet
 
 
 def business_category_pairs(businesses: DataFrame, sep: str = ANY_SEPARATOR) -> DataFrame:
@@ -150,3 +152,60 @@ def category_checkins(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
         "visits",
         (F.col("visits") / F.col("businesses")).alias("visits_per_business"),
     )
+
+
+def category_rating_trend(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category and review year: rated reviews, mean rating and change from the year before.
+
+    A piece listed twice counts twice. Dates that don't start with a year are left out, and
+    ``change`` is null where the calendar year before has no row.
+    """
+    yearly = (
+        rated(reviews)
+        .withColumn("year", four_digit_year(F.col("date")))
+        .filter(F.col("year").isNotNull())
+        .groupBy("business_id", "year")
+        .agg(F.count("*").alias("n"), F.sum("stars").alias("s"))
+    )
+    means = (
+        business_category_pairs(businesses)
+        .join(yearly, "business_id")
+        .groupBy("category", "year")
+        .agg(F.sum("n").cast("long").alias("review_count"), (F.sum("s") / F.sum("n")).alias("avg_stars"))
+    )
+    by_year = Window.partitionBy("category").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("avg_stars").over(by_year))
+    return means.withColumn("change", F.col("avg_stars") - before)
+
+
+def category_affinity(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Pairs of categories with common customers, and how much more often than by chance.
+
+    A customer knows the categories of all businesses they reviewed. Customers who know the same
+    categories are counted together, so a pair is counted once per such set. A set is dealt out
+    by its first categories before pairs form, which spreads even a set of all categories.
+    """
+    visited = reviews.filter("user_id != ''").select("user_id", "business_id").distinct()
+    known = visited.join(business_category_pairs(businesses), "business_id").groupBy("user_id")
+    sets = known.agg(F.array_sort(F.collect_set("category")).alias("categories")).groupBy("categories")
+    sets = save_parquet(
+        sets.agg(F.count("*").alias("customers")), new_output_dir(reviews.sparkSession, "category_sets")
+    )
+    single = sets.select(F.explode("categories").alias("category"), "customers").groupBy("category")
+    single = single.agg(F.sum("customers").alias("customers"))
+    firsts = sets.select("categories", "customers", F.posexplode("categories").alias("place", "category_a"))
+    rest = F.slice("categories", F.col("place") + 2, F.size("categories"))
+    pairs = (
+        firsts.select("category_a", "customers", rest.alias("others"))
+        .repartition("category_a", F.xxhash64("others"))
+        .select("category_a", F.explode("others").alias("category_b"), "customers")
+        .groupBy("category_a", "category_b")
+        .agg(F.sum("customers").cast("long").alias("shared_customers"))
+    )
+    for side in ("a", "b"):
+        own = single.select(F.col("category").alias(f"category_{side}"), F.col("customers").alias(f"customers_{side}"))
+        pairs = pairs.join(own, f"category_{side}")
+    everyone = sets.agg(F.sum("customers").cast("double")).scalar()
+    lift = F.col("shared_customers") * everyone / (F.col("customers_a").cast("double") * F.col("customers_b"))
+    columns = ["category_a", "category_b", "shared_customers", "customers_a", "customers_b"]
+    return pairs.select(*columns, lift.alias("lift"))

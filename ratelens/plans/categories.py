@@ -63,3 +63,15 @@ def category_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category: listing businesses, their visits and visits per business."""
     t = Tables(spark, base_dir)
     return c.category_checkins(t.businesses, t.checkins)
+
+
+def category_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating per category and year, and its change from the year before."""
+    t = Tables(spark, base_dir)
+    return c.category_rating_trend(t.businesses, t.reviews)
+
+
+def category_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of categories that share customers, with their lift over chance."""
+    t = Tables(spark, base_dir)
+    return c.category_affinity(t.businesses, t.reviews)

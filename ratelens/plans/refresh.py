@@ -3,39 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratelens.operators import markets
-from ratelens.operators.refresh import merge_latest
-from ratelens.sources import feed
-from ratelens.sources.storage import new_output_dir, save_parquet
-from ratelens.sources.tables import SCHEMAS, Tables, table_path
-
-
-def refresh_tables(tables: Tables, folder: str) -> Tables:
-    """Write businesses, reviews and check-ins, brought up to date by the feed, to ``folder``.
-
-    The line with the highest id replaces a stored business or review; check-ins are added.
-    Lines count by the keys they carry, whatever file they came in. Lines that are no JSON
-    object go to ``<folder>/quarantine`` with their reason. The stored tables stay as they are.
-    """
-    status = feed.parse_lines(tables.feed_lines).withColumn("kind", feed.record_kind())
-    parsed = save_parquet(status, f"{folder}/parsed_lines")
-    damaged = parsed.filter(F.col("kind") == "invalid")
-    reason = F.when(F.col("is_blank"), "blank").otherwise("not_object")
-    damaged.select("line_id", "file", reason.alias("reason")).write.parquet(f"{folder}/quarantine")
-
-    def fresh(kind: str, table: str) -> DataFrame:
-        return feed.entity_rows(parsed.filter(F.col("kind") == kind), kind, SCHEMAS[table])
-
-    refreshed = {
-        "businesses": merge_latest(tables.businesses, fresh("business", "businesses"), "business_id", "line_id"),
-        "reviews": merge_latest(tables.reviews, fresh("review", "reviews"), "review_id", "line_id"),
-        "checkins": tables.checkins.unionByName(fresh("checkin", "checkins").drop("line_id")),
-    }
-    for name, table in refreshed.items():
-        table.write.mode("errorifexists").parquet(table_path(folder, name))
-    return Tables(tables.spark, folder)
+from ratelens.operators.refresh import refresh_tables
+from ratelens.sources.storage import new_output_dir
+from ratelens.sources.tables import Tables
 
 
 def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

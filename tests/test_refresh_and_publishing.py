@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ratelens.operators.markets import business_activity, market_summary
-from ratelens.plans.refresh import refresh_tables
+from ratelens.operators.refresh import refresh_tables
 from ratelens.sources.exchange import LabelledLayout, Layout, publish_all
 from ratelens.sources.tables import Tables
 from tests.tables import write_tables
