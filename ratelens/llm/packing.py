@@ -20,13 +20,14 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.llm.tables import keep
 
-CACHED_WORDS = 50_000
+CACHED_WORDS = 100_000
 BYTES_AT_ONCE = 4 << 20  # of token ids that leave a task together, about
 RANKED_TOGETHER = 50_000  # pieces of one length that a task ranks at once, about
 SPLIT = (
@@ -44,8 +45,8 @@ def byte_characters() -> dict[str, int]:
 class WordTokenizer(dict):
     """Token ids of texts under a byte-level BPE vocabulary file, as little-endian uint32.
 
-    No token spans a blank between two words, so each word is encoded once and looked up
-    from then on; this table of known words is emptied when full.
+    No token spans a blank between two words, so words are encoded once and looked up from then
+    on. When this table of known words is full, only those used again go into the next one.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -58,14 +59,16 @@ class WordTokenizer(dict):
             if token not in special
         }
         self._special = set(special)
+        self._before: dict[str, bytes] = {}
         self._encoding = tiktoken.Encoding(
             "vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self._before = dict(self)
             self.clear()
-        ids = self[word] = as_bytes(self._encoding.encode_ordinary(" " + word))
+        ids = self[word] = self._before.get(word) or as_bytes(self._encoding.encode_ordinary(" " + word))
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -97,31 +100,35 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0)
     values. A null text counts as empty. Repeated rows are packed like any others.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
-    columns = ["doc_id", "piece", "start", "length", "ids"]
+    kind = docs.select("doc_id").dtypes[0][1]
+    schema = f"doc_id {kind}, piece int, start long, length long, ids binary"
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(vocabulary)
-        rows, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = tokenizer.encode(text or "") + end
+            rows, held = [], 0
+            for row, text in enumerate(batch["text"]):
+                ids = tokenizer.encode(text.as_py() or "") + end
                 total = len(ids) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 rows += [
-                    (doc_id, piece, a, b - a, ids[4 * a : 4 * b])
+                    (row, piece, a, b - a, ids[4 * a : 4 * b])
                     for piece, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
                 ]
                 held += len(ids)
                 if held >= BYTES_AT_ONCE:
-                    yield pd.DataFrame(rows, columns=columns)
+                    yield pieces_of(batch, rows)
                     rows, held = [], 0
-        yield pd.DataFrame(rows, columns=columns)
+            if rows:
+                yield pieces_of(batch, rows)
 
-    # Ids travel as text, so that a null among them does not turn the others into floats.
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    kind = docs.select("doc_id").dtypes[0][1]
-    pieces = texts.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids binary")
-    return pieces.withColumn("doc_id", F.col("doc_id").cast(kind))
+    def pieces_of(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        row, piece, start, length, ids = zip(*rows, strict=True)
+        columns = [pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64())]
+        columns = [batch["doc_id"].take(pa.array(row)), *columns, pa.array(ids, pa.binary())]
+        return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def combine(lengths: Mapping[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
