@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.operators.common import one_per_key
-from ratelens.sources.storage import new_output_dir, save_parquet
+from ratelens.sources.storage import Scratch
 
 TOLERANCE = 1e-4  # stars
 
@@ -28,9 +28,7 @@ def fair_business_ratings(businesses: DataFrame, reviews: DataFrame, penalty: fl
         raise ValueError("penalty must be above 0")
     spark = reviews.sparkSession
 
-    def keep(df: DataFrame) -> DataFrame:
-        return save_parquet(df, new_output_dir(spark, "rating_effects"))
-
+    keep = Scratch(spark, "rating_totals").keep
     known = one_per_key(businesses, "business_id", ["business_id"])
     rated = reviews.filter("stars is not null and user_id is not null").groupBy("business_id", "user_id")
     totals = rated.agg(F.count("*").alias("n"), F.sum("stars").alias("stars"))
@@ -43,7 +41,8 @@ def fair_business_ratings(businesses: DataFrame, reviews: DataFrame, penalty: fl
     links = keep(pairs.join(users, "user_id"))
     # For each business: its own total without the user effects that would hold if it had none,
     # the factor of its own effect, and the sum of its equation's factors, which is positive.
-    state = keep(
+    passes = Scratch(spark, "rating_effects")
+    state = passes.keep(
         links.groupBy("business_id")
         .agg(
             F.sum("n").alias("n"),
@@ -66,13 +65,16 @@ def fair_business_ratings(businesses: DataFrame, reviews: DataFrame, penalty: fl
         by_user = shared.groupBy("user_id").agg((F.sum(F.col("n") * F.col("step")) / F.max("weight")).alias("moved"))
         back = links.join(by_user, "user_id").groupBy("business_id").agg(F.sum(F.col("n") * F.col("moved")).alias("moved"))
         change = (F.col("n") + penalty) * F.col("step") - F.col("moved")
-        moved = keep(state.join(back, "business_id").withColumn("change", change).drop("moved"))
+        following = Scratch(spark, "rating_effects")
+        moved = passes.keep(state.join(back, "business_id").withColumn("change", change).drop("moved"))
         length = fit / moved.agg(F.sum(F.col("step") * F.col("change"))).first()[0]
         rest = F.col("rest") - length * F.col("change")
         moved = moved.withColumns({"value": F.col("value") + length * F.col("step"), "rest": rest})
         new_fit = moved.agg(F.sum(F.col("rest") * F.col("rest") / F.col("own"))).first()[0]
         step = F.col("rest") / F.col("own") + new_fit / fit * F.col("step")
-        state = keep(moved.withColumn("step", step).drop("change"))
+        state = following.keep(moved.withColumn("step", step).drop("change"))
+        passes.clear()
+        passes = following
     return state.select(
         "business_id",
         F.col("n").cast("long").alias("rated_reviews"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.text import strip_ws
-from ratelens.sources.storage import new_output_dir, save_parquet
+from ratelens.sources.storage import Scratch
 
 STAYS = 0.85  # share of influence that passes on to friends; the rest is spread over everyone
 TOLERANCE = 1e-4  # largest relative change in a pass at which the ranks are settled
@@ -29,17 +29,14 @@ def reviewer_influence(users: DataFrame) -> DataFrame:
     result is written.
     """
     spark = users.sparkSession
-
-    def keep(df: DataFrame) -> DataFrame:
-        return save_parquet(df, new_output_dir(spark, "influence"))
-
+    keep = Scratch(spark, "friend_links").keep
     links = keep(friend_links(users))
     own = links.groupBy("user_id").agg(F.count("*").alias("friends"))
     others = links.groupBy(F.col("friend_id").alias("user_id")).agg(F.count("*").alias("listed_by"))
     people = users.select("user_id").distinct().join(own, "user_id", "left").join(others, "user_id", "left")
     people = keep(people.fillna(0, ["friends", "listed_by"]))
     total = people.count()
-    ranks = people.withColumn("influence", F.lit(1.0 / max(1, total)))
+    ranks, passes = people.withColumn("influence", F.lit(1.0 / max(1, total))), Scratch(spark, "influence")
     while total:
         alone = ranks.filter("friends = 0").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
         passed = F.sum(F.col("influence") / F.col("friends"))
@@ -49,11 +46,14 @@ def reviewer_influence(users: DataFrame) -> DataFrame:
             .agg(passed.alias("received"))
         )
         value = (1 - STAYS) / total + STAYS * (F.coalesce("received", F.lit(0.0)) + alone / total)
-        moved = keep(
+        following = Scratch(spark, "influence")
+        moved = following.keep(
             ranks.withColumnRenamed("influence", "before").join(received, "user_id", "left").withColumn("influence", value)
         )
         change = moved.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0]
         ranks = moved.select("user_id", "friends", "listed_by", "influence")
+        passes.clear()
+        passes = following
         if change <= TOLERANCE:
             break
     return ranks

@@ -2,7 +2,8 @@
 
 Jobs that publish results, write interchange text or cut lineage place their output under
 the folder the session names in ``spark.checkpoint.dir`` (shared by all executors). Every
-run takes a fresh sub-folder, so nothing is ever overwritten or removed.
+run takes a fresh sub-folder, so nothing is ever overwritten. Only a computation's own
+:class:`Scratch` tables are removed, once nothing needs them any more.
 """
 
 from __future__ import annotations
@@ -75,3 +76,27 @@ def publish(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Save a result under a fresh folder; returns the saved table and its folder."""
     folder = new_output_dir(df.sparkSession, name)
     return save_parquet(df, f"{folder}/table"), folder
+
+
+class Scratch:
+    """Tables that one step of a longer computation writes for itself, removed together."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._folder = new_output_dir(spark, name)
+        self._count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and scan it back, so that what follows does not recompute it."""
+        self._count += 1
+        path = f"{self._folder}/{self._count}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove this object's own tables; nothing that is still to be computed may read them."""
+        if self._count:
+            context = self._spark.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(self._folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            self._count = 0
