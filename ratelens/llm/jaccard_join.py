@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ratelens.llm.components import connected_components
 from ratelens.llm.shingles import mix, shingle_sets
 from ratelens.llm.tables import keep
+from ratelens.sources.storage import Scratch
 
 SKETCH_WORDS = 8  # 64-bit words of the sketch that buckets carry, and the fewest of any sketch
 
@@ -197,7 +198,7 @@ def _folded(sketch: str, word: str, length: str) -> str:
     return f"aggregate(sequence({word}, size({sketch}) - 1, {length}), 0L, (bits, k) -> bits ^ {sketch}[k])"
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int, step: Scratch) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets are as similar as ``percent``.
 
     Sketches rule out nearly all others, so only few texts are read again for their sets.
@@ -212,7 +213,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, per
         .withColumn("differing", F.expr(f"aggregate(sequence(0, length - 1), 0, (sum, i) -> sum + bit_count({word}))"))
         .where((100 + percent) * F.col("differing") <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
     )
-    pairs = keep(tried.select("a", "b"), "close-pairs")
+    pairs = step.keep(tried.select("a", "b"))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -222,7 +223,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, per
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     wanted = sets.select("set_key", "doc_id", "text_hash").join(wanted, "set_key", "left_semi")
     texts = _named(docs).join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-    found = keep(texts.select("set_key", "text").mapInPandas(collect, "set_key long, shingles array<long>"), "close-sets")
+    found = step.keep(texts.select("set_key", "text").mapInPandas(collect, "set_key long, shingles array<long>"))
 
     left = found.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = found.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
@@ -264,7 +265,8 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
 
     words_of = [_folded("fine", str(k), str(SKETCH_WORDS)) for k in range(SKETCH_WORDS)]
     sketches = sets.select("set_key", F.col("n_shingles").alias("size"), F.expr(f"array({', '.join(words_of)})").alias("sketch"))
-    members = keep(members.join(sketches, "set_key"), "open-buckets")
+    step = Scratch(docs.sparkSession, "open-buckets")
+    members = step.keep(members.join(sketches, "set_key"))
     differing = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(SKETCH_WORDS))
     close = f"({100 + percent}) * ({differing}) <= {100 - percent} * (x.size + y.size)"
 
@@ -272,24 +274,26 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     while True:
         # The limit applies before rows meet in their buckets, so a large bucket sends few.
         place = F.row_number().over(bucket.orderBy("set_key"))
-        first = keep(members.withColumn("place", place).where(F.col("place") <= leaders).drop("place"), "bucket-leaders")
+        first = step.keep(members.withColumn("place", place).where(F.col("place") <= leaders).drop("place"))
         pairs = first.alias("x").join(members.alias("y"), "signature").where(
             f"x.set_key < y.set_key and x.group != y.group and {close}"
         )
         pairs = pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
-        found = keep(_similar(pairs, sets, docs, words, percent), "similar-sets")
+        found = step.keep(_similar(pairs, sets, docs, words, percent, step))
         # What earlier comparisons joined is carried on as one link per set, to its group.
-        groups = keep(connected_components(found if groups is None else found.union(groups)), "set-groups")
-        rest = keep(
+        following = Scratch(docs.sparkSession, "open-buckets")
+        groups = following.keep(connected_components(found if groups is None else found.union(groups)))
+        rest = step.keep(
             members.join(first.select("signature", "set_key"), ["signature", "set_key"], "left_anti")
             .drop("group")
             .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
             .withColumn("group", F.coalesce("component", "set_key"))
-            .drop("component"),
-            "open-buckets",
+            .drop("component")
         )
         mixed = rest.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        members = keep(rest.join(mixed.where("low < high").select("signature"), "signature"), "open-buckets")
+        members = following.keep(rest.join(mixed.where("low < high").select("signature"), "signature"))
+        step.clear()  # all that is still needed lies in the next step's tables
+        step = following
         if members.isEmpty():
             return groups
         leaders *= 16
