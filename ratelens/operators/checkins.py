@@ -144,7 +144,7 @@ def checkins_by_weekday_hour(checkins: DataFrame) -> DataFrame:
     from the business table are kept.
     """
     events = visit_pieces(checkins).select(
-        ck.visit_local_time(F.col("piece")).alias("local_time"),
+        ck.visit_time(F.col("piece")).alias("local_time"),
         ck.visit_clock_hour(F.col("piece")).alias("hour"),
     ).filter(F.col("hour").isNotNull())
     weekday = ((F.dayofweek("local_time") + 5) % 7 + 1).cast("int")
