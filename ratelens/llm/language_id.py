@@ -21,7 +21,8 @@ GRAM = 3
 UNKNOWN = "und"
 SYMBOLS_AT_ONCE = 250_000  # letters and blanks that are profiled together, about
 GRAMS_AT_ONCE = 8192
-CELLS_AT_ONCE = 4_000_000  # counts of texts by n-grams, about
+CELLS_AT_ONCE = 1_000_000  # counts of texts by n-grams, about
+TEXTS_AT_ONCE = 1000  # texts whose profiles are held together
 
 
 def letter_vectors(points: np.ndarray) -> np.ndarray:
@@ -142,9 +143,11 @@ def language_prototypes(labelled: DataFrame, rows_per_language: int = 5000) -> D
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiler, sums = Profiler(), {}
         for batch in batches:
-            profiles = profiler.profiles(batch["text"])
-            for lang, own in batch.reset_index(drop=True).groupby("lang"):
-                sums[lang] = sums.get(lang, 0) + profiles[own.index].sum(axis=0, dtype=np.float64)
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.iloc[first : first + TEXTS_AT_ONCE].reset_index(drop=True)
+                profiles = profiler.profiles(rows["text"])
+                for lang, own in rows.groupby("lang"):
+                    sums[lang] = sums.get(lang, 0) + profiles[own.index].sum(axis=0, dtype=np.float64)
         if sums:
             yield pd.DataFrame({"lang": list(sums), "part": [v.tolist() for v in sums.values()]})
 
@@ -179,12 +182,13 @@ def identify_languages(docs: DataFrame, prototypes: DataFrame) -> DataFrame:
         for texts in batches:
             best = np.full(len(texts), len(names) - 1)
             score = np.zeros(len(texts))
-            if len(weights):
-                profiles = profiler.profiles(texts)
+            for first in range(0, len(texts) if len(weights) else 0, TEXTS_AT_ONCE):
+                rows = slice(first, first + TEXTS_AT_ONCE)
+                profiles = profiler.profiles(texts.iloc[rows])
                 cosines = profiles @ weights.T
                 lettered = profiles.any(axis=1)
-                best = np.where(lettered, cosines.argmax(axis=1), len(names) - 1)
-                score = np.where(lettered, cosines.max(axis=1).clip(0, 1), 0)
+                best[rows] = np.where(lettered, cosines.argmax(axis=1), len(names) - 1)
+                score[rows] = np.where(lettered, cosines.max(axis=1).clip(0, 1), 0)
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
