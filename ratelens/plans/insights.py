@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.operators import cube, keywords, recommendations, visits
+from ratelens.operators import competitors, cube, keywords, recommendations, visits
 from ratelens.sources.tables import Tables
 
 
@@ -26,6 +26,12 @@ def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return cube.dashboard_cube(t.businesses, t.reviews)
 
 
+def local_competitors(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Each open business's nearest rivals and how they are rated."""
+    t = Tables(spark, base_dir)
+    return competitors.local_competitors(t.businesses, t.reviews, k)
+
+
 def review_impact_on_visits(spark: SparkSession, base_dir: str, window: int = 30) -> DataFrame:
     """Visits in the weeks before and after reviews of each rating."""
     t = Tables(spark, base_dir)

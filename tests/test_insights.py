@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import defaultdict
 
 import pytest
 
+from ratelens.operators.competitors import local_competitors
 from ratelens.operators.cube import dashboard_cube
 from ratelens.operators.keywords import category_keywords
 from ratelens.operators.recommendations import business_recommendations, rating_errors
@@ -121,3 +123,31 @@ def test_recommendations_follow_taste(spark):
     errors = rating_errors(rated).first()
     assert errors["model_error"] < errors["mean_error"] / 2
     assert not business_recommendations(businesses, reviews.limit(0)).count()
+
+
+def test_rivals_are_the_nearest_on_the_globe(spark):
+    draw = random.Random(2)
+    spots = [(90.0, 10.0), (-89.9, 170.0), (0.0, 179.999), (0.0, -179.999), (41.9, 12.5)]
+    spots += [(41.9 + draw.gauss(0, 0.01), 12.5 + draw.gauss(0, 0.01)) for _ in range(60)]
+    spots += [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(30)] + [(41.9, 12.5)] * 20
+    rows = [(f"b{i:03}", 1, *spot, draw.choice(["Bars", "Cafes", "Bars; Cafes"])) for i, spot in enumerate(spots)]
+    odd = [("x1", 0, 41.9, 12.5, "Bars"), ("x2", 1, 91.0, 12.5, "Bars"), ("x3", 1, math.nan, 12.5, "Bars"), ("x4", 1, 41.9, 12.5, None)]
+    few = [("y1", 1, 1.0, 1.0, "Zoos"), ("y2", 1, -50.0, 100.0, "Zoos"), ("z", 1, 1.0, 1.0, "bars")]
+    schema = "business_id string, is_open int, latitude double, longitude double, categories string"
+    businesses = spark.createDataFrame([*rows, *odd, *few, rows[0]], schema)
+    reviews = spark.createDataFrame([("y1", 4.0), ("y1", 4.0), ("y1", 1.0), ("y1", None)], "business_id string, stars double")
+
+    def km(a, b):
+        (lat, lon), (to_lat, to_lon) = (map(math.radians, spot) for spot in (a, b))
+        h = math.sin((to_lat - lat) / 2) ** 2 + math.cos(lat) * math.cos(to_lat) * math.sin((to_lon - lon) / 2) ** 2
+        return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
+
+    found = defaultdict(list)
+    for r in sorted(map(tuple, local_competitors(businesses, reviews, 4).collect())):
+        found[r[0]].append(r[1:])
+    kinds = {r[0]: set(r[4].split("; ")) for r in [*rows, *few]}
+    for business, _, *spot, _ in [*rows, *few]:
+        near = sorted((km(spot, o[2:4]), o[0]) for o in [*rows, *few] if o[0] != business and kinds[o[0]] & kinds[business])[:4]
+        assert [(rank, rival) for rank, rival, *_ in found[business]] == [(i + 1, rival) for i, (_, rival) in enumerate(near)]
+        assert [r[2] for r in found[business]] == pytest.approx([d for d, _ in near], abs=1e-6)
+    assert found["y2"][0][3:] == (3, 3.0) and found["y1"][0][3:] == (0, None) and not found["z"]
