@@ -269,6 +269,8 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     members = step.keep(members.join(sketches, "set_key"))
     differing = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(SKETCH_WORDS))
     close = f"({100 + percent}) * ({differing}) <= {100 - percent} * (x.size + y.size)"
+    # Sketches of long texts are nearly full and rule out little; sizes still do.
+    close += f" and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
 
     groups, leaders = None, 1
     while True:
