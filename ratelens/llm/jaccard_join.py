@@ -10,6 +10,11 @@ For each band the cheapest mixture of two kinds of segment is worked out: plain
 agree exactly; tolerant ones may differ by one shingle, which costs an index entry for every
 shingle left out, but one of them replaces two plain ones. Small sets need tolerant segments,
 for half a dozen shingles leave too little in each plain one to tell documents apart.
+
+Large sets are first split into regions of the universe. Some region holds no more than its
+share of the differing shingles, and in that region a segment agrees. So documents that meet
+in a bucket are compared by short sketches of that one region, which tell apart long texts
+that merely share a passage.
 """
 
 from __future__ import annotations
@@ -32,15 +37,17 @@ from ratelens.sources.storage import Scratch
 
 SKETCH_WORDS = 8  # 64-bit words of the sketch that buckets carry, and the fewest of any sketch
 
-WEAK = 2  # plain segments with fewer shingles than this tell little
-WEAK_COST = 50.0  # index entries that a weak segment is worth avoiding
+# Index entries that a segment is worth avoiding if it has fewer shingles than the key: one
+# shingle may be common text, and all sets in which a segment is empty meet there.
+WEAK_COSTS = {1: 10_000.0, 2: 50.0}
 
 
 class Allocation(NamedTuple):
-    """Segments of a size band: ``plain`` of them agree exactly, ``tolerant`` up to one shingle.
+    """Segments of a region: ``plain`` of them agree exactly, ``tolerant`` up to one shingle.
 
-    ``spare`` plain segments agree beyond the one that must, so a document may leave out its
-    weak segments while it has no more of them than that.
+    ``spare`` plain segments agree beyond the one that must, so a document leaves out all
+    segments below some size while they are no more than that. The largest of the agreeing
+    ones then stays on both sides.
     """
 
     plain: int
@@ -57,14 +64,19 @@ def band_edges(percent: int) -> tuple[int, ...]:
     return tuple(edges)
 
 
-def _weak_share(mean: float) -> float:
-    """The chance that a segment with ``mean`` shingles on average has fewer than WEAK."""
-    return sum(math.exp(-mean) * mean**k / math.factorial(k) for k in range(WEAK))
+def _level(count: int) -> int:
+    """Sets of ``count`` shingles are split into 2 ** level regions, each of about a sketch's bits."""
+    return max(0, (count - 1).bit_length() - (64 * SKETCH_WORDS - 1).bit_length())
+
+
+def _weak_share(mean: float, least: int) -> float:
+    """The chance that a segment with ``mean`` shingles on average has fewer than ``least``."""
+    return sum(math.exp(-mean) * mean**k / math.factorial(k) for k in range(least))
 
 
 @functools.cache
 def allocate(low: int, high: int, percent: int) -> Allocation | None:
-    """The cheapest segments for sets of ``low`` to ``high`` shingles and larger partners.
+    """The cheapest segments in each region of sets of ``low`` to ``high`` shingles and larger partners.
 
     None if such sets must be equal to be as similar as ``percent``.
     """
@@ -72,26 +84,32 @@ def allocate(low: int, high: int, percent: int) -> Allocation | None:
     differing = (100 - percent) * (high + partner) // (100 + percent)
     if not differing:
         return None
+    differing >>= _level(low)
     best, least = None, math.inf
     # In large sets a tolerant segment costs far more entries than the two plain ones it replaces.
     for tolerant in range((differing + 1) // 2 + 1 if differing < 20 else 1):
         needed = max(0, differing + 1 - 2 * tolerant)
         for spare in range(needed + 1):
             plain = needed + spare
-            each = low / (plain + 2 * tolerant)
-            weak = _weak_share(each)
-            usual = plain * weak
-            # The chance that a set has more weak segments than it may leave out.
-            excess = math.erfc((spare + 0.5 - usual) / math.sqrt(2 * usual * (1 - weak))) / 2 if plain else 0
-            cost = plain + tolerant * (1 + 2 * each)
-            cost += WEAK_COST * (excess * usual + tolerant * _weak_share(2 * each))
+            each = low / (plain + 2 * tolerant) / 2 ** _level(low)
+            cost = plain + tolerant * (1 + 2 * each) + WEAK_COSTS[2] * tolerant * _weak_share(2 * each, 2)
+            for fewest, penalty in WEAK_COSTS.items() if plain else ():
+                weak = _weak_share(each, fewest)
+                usual = plain * weak
+                # The chance that a region has more weak segments than it may leave out.
+                excess = math.erfc((spare + 0.5 - usual) / math.sqrt(2 * usual * (1 - weak))) / 2
+                cost += penalty * excess * usual
             if cost < least:
                 best, least = Allocation(plain, tolerant, spare), cost
-            if excess < 1e-4:
-                break
     return best
 
 
+def _tagged(entries: np.ndarray, region: np.ndarray, level: int) -> np.ndarray:
+    """Index entries whose lowest five bits hold the level, and the next ``level`` bits the region."""
+    shift = np.uint64(5 + level)
+    return entries >> shift << shift | region.astype(np.uint64) << np.uint64(5) | np.uint64(level)
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Index entries of one set: sets as similar as ``percent`` share one or are equal."""
     count = len(shingles)
@@ -105,21 +123,25 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if segments is None:
             continue
         plain, tolerant, spare = segments
-        # Tolerant segments take twice the share of the universe that plain ones take.
+        level, every = _level(edges[band]), plain + tolerant
+        region = (shingles // np.uint64(64 * SKETCH_WORDS) % np.uint64(2**level)).astype(np.int64)
+        # Tolerant segments take twice the share of the region that plain ones take.
         slot = ((shingles >> np.uint64(32)) * np.uint64(plain + 2 * tolerant) >> np.uint64(32)).astype(np.int64)
-        segment = np.where(slot < plain, slot, plain + (slot - plain) // 2)
+        slot = np.where(slot < plain, slot, plain + (slot - plain) // 2)
+        segment = region * every + slot
         scrambled = mix(shingles)
-        sums = np.zeros(plain + tolerant, dtype=np.uint64)
+        sums = np.zeros(every * 2**level, dtype=np.uint64)
         np.add.at(sums, segment, scrambled)
-        label = np.arange(plain + tolerant, dtype=np.uint64) + np.uint64(band << 32)
-        weak = np.bincount(segment, minlength=plain + tolerant)[:plain] < WEAK
-        used = np.ones(plain + tolerant, dtype=bool)
-        if weak.sum() <= spare:
-            used[:plain] = ~weak
-        found.append(mix(sums + mix(label))[used])
+        label = np.arange(len(sums), dtype=np.uint64) + np.uint64(band << 32)
+        used = np.ones((2**level, every), dtype=bool)
+        if plain:
+            sizes = np.bincount(segment, minlength=len(sums)).reshape(used.shape)[:, :plain]
+            used[:, :plain] = sizes >= np.partition(sizes, spare, axis=1)[:, spare, None]
+        found.append(_tagged(mix(sums + mix(label)), np.arange(len(sums)) // every, level)[used.ravel()])
         if tolerant:
-            one = segment >= plain
-            found.append(mix(sums[segment[one]] - scrambled[one] + mix(label[segment[one]])))
+            one = slot >= plain
+            without = mix(sums[segment[one]] - scrambled[one] + mix(label[segment[one]]))
+            found.append(_tagged(without, region[one], level))
     return np.unique(np.concatenate(found)) if found else shingles[:0]
 
 
@@ -186,13 +208,22 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     Two sketches of equal length differ in no more bits than the sets differ in shingles. The
     length is a power of two, so that a longer sketch folds to the length of a shorter one.
     """
-    bits = 64 * SKETCH_WORDS
-    while bits < len(shingles):
-        bits *= 2
+    bits = 64 * SKETCH_WORDS * 2 ** _level(len(shingles))
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits(flips.astype(np.uint8) & 1, bitorder="little").view(np.int64)
 
 
+def _region_sketch(sketch: str, signature: str) -> str:
+    """SQL for the SKETCH_WORDS words of a sketch that cover the region of an index entry."""
+    regions = f"shiftleft(1, int({signature} & 31))"
+    region = f"int(shiftright({signature}, 5) & ({regions} - 1))"
+    own = f"slice({sketch}, {SKETCH_WORDS} * part + 1, {SKETCH_WORDS})"
+    return (
+        f"aggregate(sequence({region}, int(size({sketch}) / {SKETCH_WORDS}) - 1, {regions}), "
+        f"array_repeat(0L, {SKETCH_WORDS}), (sum, part) -> zip_with(sum, {own}, (s, t) -> s ^ t))"
+    )
+
+
 def _folded(sketch: str, word: str, length: str) -> str:
     """SQL for one word of a sketch folded to ``length`` words."""
     return f"aggregate(sequence({word}, size({sketch}) - 1, {length}), 0L, (bits, k) -> bits ^ {sketch}[k])"
@@ -263,13 +294,13 @@ def similar_sets(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     )
     sets = keep(sets, "shingle-sets")
 
-    words_of = [_folded("fine", str(k), str(SKETCH_WORDS)) for k in range(SKETCH_WORDS)]
-    sketches = sets.select("set_key", F.col("n_shingles").alias("size"), F.expr(f"array({', '.join(words_of)})").alias("sketch"))
     step = Scratch(docs.sparkSession, "open-buckets")
-    members = step.keep(members.join(sketches, "set_key"))
+    sketches = members.join(sets.select("set_key", F.col("n_shingles").alias("size"), "fine"), "set_key")
+    members = step.keep(sketches.withColumn("sketch", F.expr(_region_sketch("fine", "signature"))).drop("fine"))
     differing = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(SKETCH_WORDS))
-    close = f"({100 + percent}) * ({differing}) <= {100 - percent} * (x.size + y.size)"
-    # Sketches of long texts are nearly full and rule out little; sizes still do.
+    # A region that holds no more than its share of what may differ is enough: one such has an entry in common.
+    differing = f"shiftleft(bigint({differing}), int(x.signature & 31))"
+    close = f"{100 + percent} * {differing} <= {100 - percent} * (x.size + y.size)"
     close += f" and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
 
     groups, leaders = None, 1

@@ -91,6 +91,28 @@ def test_segments_always_meet_for_similar_sets():
             lost = (100 - 85) * len(a) // 100
             b = draw.permutation(a)[lost:]
             assert np.intersect1d(jaccard_join.signatures(a, 85), jaccard_join.signatures(np.sort(b), 85)).size
+            changed = np.unique(np.concatenate([b[len(b) // 15 :], draw.integers(0, 2**64, len(b) // 15, dtype=np.uint64)]))
+            if 100 * np.intersect1d(b, changed).size >= 85 * np.union1d(b, changed).size:
+                assert np.intersect1d(jaccard_join.signatures(np.sort(b), 85), jaccard_join.signatures(changed, 85)).size
+
+
+def test_long_texts_that_share_a_passage_link_only_when_similar(spark):
+    # Long texts are compared region by region: some here differ by just under the limit, some by just over it.
+    passage, *own = (" ".join(invented(20 + k, 80)) for k in range(9))
+    texts = [f"{passage} {text}" for text in own]
+    for text in own[:4]:
+        words = f"{passage} {text}".split()
+        for share in (0.78, 0.83, 0.88):
+            texts.append(" ".join(words[: int(share * len(words))]))
+    sets = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in map(str.split, texts)]
+    assert min(map(len, sets)) > 1024
+    linked = {(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    group = list(range(len(texts)))
+    for i, j in sorted(linked):
+        group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_groups(docs).collect()}
+    assert found == dict(enumerate(group)) and 1 < len(set(group)) < len(texts)
 
 
 def test_removed_passages_are_those_that_start_twice(spark):
