@@ -8,7 +8,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from ratelens.operators import competitors
 from ratelens.operators.competitors import local_competitors
 from ratelens.operators.cube import dashboard_cube
 from ratelens.operators.keywords import category_keywords
@@ -151,3 +153,20 @@ def test_rivals_are_the_nearest_on_the_globe(spark):
         assert [(rank, rival) for rank, rival, *_ in found[business]] == [(i + 1, rival) for i, (_, rival) in enumerate(near)]
         assert [r[2] for r in found[business]] == pytest.approx([d for d, _ in near], abs=1e-6)
     assert found["y2"][0][3:] == (3, 3.0) and found["y1"][0][3:] == (0, None) and not found["z"]
+
+
+def test_rivals_in_a_dense_town_are_found_among_few(spark, monkeypatch):
+    draw = random.Random(3)
+    town = [(f"b{i:04}", 1, draw.uniform(41.8, 42.0), draw.uniform(12.4, 12.6), "Bars") for i in range(1500)]
+    businesses = spark.createDataFrame(town, "business_id string, is_open int, latitude double, longitude double, categories string")
+    reviews = spark.createDataFrame([], "business_id string, stars double")
+    compared, distance = spark.sparkContext.accumulator(0), competitors._distance_km
+
+    @F.udf("double")
+    def counted(km):
+        compared.add(1)
+        return km
+
+    monkeypatch.setattr(competitors, "_distance_km", lambda *ends: counted.asNondeterministic()(distance(*ends)))
+    assert len(local_competitors(businesses, reviews).collect()) == 5 * len(town)
+    assert compared.value < 100 * len(town)
