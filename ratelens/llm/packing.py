@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import functools
 import json
-import re
-import struct
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -27,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.tables import keep
 
-CACHED_WORDS = 100_000
 BYTES_AT_ONCE = 4 << 20  # of token ids that leave a task together, about
 RANKED_TOGETHER = 50_000  # pieces of one length that a task ranks at once, about
 SPLIT = (
@@ -42,12 +39,8 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class WordTokenizer(dict):
-    """Token ids of texts under a byte-level BPE vocabulary file, as little-endian uint32.
-
-    No token spans a blank between two words, so words are encoded once and looked up from then
-    on. When this table of known words is full, only those used again go into the next one.
-    """
+class Tokenizer:
+    """Token ids of texts under a byte-level BPE vocabulary file, as little-endian uint32."""
 
     def __init__(self, vocabulary: str) -> None:
         described = json.loads(vocabulary)
@@ -59,36 +52,20 @@ class WordTokenizer(dict):
             if token not in special
         }
         self._special = set(special)
-        self._before: dict[str, bytes] = {}
         self._encoding = tiktoken.Encoding(
             "vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self._before = dict(self)
-            self.clear()
-        ids = self[word] = self._before.get(word) or as_bytes(self._encoding.encode_ordinary(" " + word))
-        return ids
-
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self._special):
-            return as_bytes(self._encoding.encode(text, allowed_special=self._special))
-        # Within a run of white space tokens may span a blank: encode such texts whole.
-        if re.search(r" \s", text):
-            return as_bytes(self._encoding.encode_ordinary(text))
-        first, *rest = text.split(" ")
-        return as_bytes(self._encoding.encode_ordinary(first)) + b"".join(map(self.__getitem__, rest))
+        # As an array, ids never become Python numbers, which would take most of the time.
+        ids = self._encoding.encode_to_numpy(text, allowed_special=self._special, disallowed_special=())
+        return ids.astype("<u4", copy=False).tobytes()
 
 
 @functools.lru_cache(maxsize=1)
-def tokenizer_of(vocabulary: str) -> WordTokenizer:
+def tokenizer_of(vocabulary: str) -> Tokenizer:
     """The vocabulary's tokenizer, made once per worker process."""
-    return WordTokenizer(vocabulary)
-
-
-def as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return Tokenizer(vocabulary)
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0) -> DataFrame:

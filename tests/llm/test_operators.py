@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -162,6 +163,18 @@ def test_packing_restores_every_document(spark):
         assert sum(n for _, n in places) <= 128
 
 
+def test_tokenizer_keeps_nothing_of_the_words_it_has_seen():
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(folder, "byte_bpe_50k.json")) as file:
+        tokenizer = packing.tokenizer_of(file.read())
+    tracemalloc.start()
+    for start in range(0, 50_000, 100):
+        tokenizer.encode(" ".join(f"word{i}" for i in range(start, start + 100)))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_packing_plans_use_every_piece_and_few_sequences():
     draw = random.Random(8)
     for _ in range(50):
