@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratelens.llm.tables import keep
 
 BYTES_AT_ONCE = 4 << 20  # of token ids that leave a task together, about
-RANKED_TOGETHER = 50_000  # pieces of one length that a task ranks at once, about
+RANKED_TOGETHER = 5_000  # pieces of one length that a task sorts at once, about; 40 MB at 2048 tokens
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )  # how byte-level BPE vocabularies of this kind cut text into words

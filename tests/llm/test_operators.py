@@ -175,6 +175,10 @@ def test_tokenizer_keeps_nothing_of_the_words_it_has_seen():
     assert kept < 1_000_000
 
 
+def test_pieces_of_one_length_that_a_task_sorts_fit_in_memory():
+    assert packing.RANKED_TOGETHER * 2048 * 4 <= 64 << 20
+
+
 def test_packing_plans_use_every_piece_and_few_sequences():
     draw = random.Random(8)
     for _ in range(50):
